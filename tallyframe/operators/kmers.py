@@ -27,7 +27,10 @@ def symbols(seq: Column) -> Column:
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer input splits than task slots over all slots
-    before a row-multiplying step; large inputs keep their own splits."""
+    before a row-multiplying step; large inputs and streams keep their own
+    splits."""
+    if df.isStreaming:
+        return df
     spark: SparkSession = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:

@@ -32,11 +32,23 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    if not _is_folder(spark, path):
+        # A single file: a one-name glob lets the source list just that file
+        # in its parent folder.
+        folder, name = os.path.split(path.rstrip("/"))
+        path = f"{folder}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder: ``line_no, line``.
 
