@@ -173,13 +173,15 @@ def kv_replay_detail(log: DataFrame, store: str = "store_id", seq: str = "seq",
     run = Window.partitionBy("store_id", "key", "_b").orderBy("seq").rowsBetween(UNBOUNDED, Window.currentRow)
     reqs = reqs.withColumn("_cur", F.last("_w", ignorenulls=True).over(run))
 
-    last_in_bucket = reqs.filter(F.col("_w").isNotNull()).groupBy("store_id", "key", "_b").agg(
-        F.max_by("_w", "seq").alias("_lw"))
+    # Every bucket gets a row (its last write, or null), so buckets without
+    # writes still receive the carry from earlier buckets.
+    last_in_bucket = reqs.groupBy("store_id", "key", "_b").agg(
+        F.max_by("_w", F.when(F.col("_w").isNotNull(), F.col("seq"))).alias("_lw"))
     before = Window.partitionBy("store_id", "key").orderBy("_b").rowsBetween(UNBOUNDED, -1)
     carry = last_in_bucket.withColumn("_carry", F.last("_lw", ignorenulls=True).over(before)).select(
         "store_id", "key", "_b", "_carry")
 
-    out = reqs.join(carry, ["store_id", "key", "_b"], "left")
+    out = reqs.join(carry, ["store_id", "key", "_b"])
     current = F.coalesce(F.col("_cur"), F.col("_carry"))
     present = F.coalesce(current.getField("p"), F.lit(False))
     response = (F.when(F.col("op").isin(KV_PUT, KV_DELETE), F.lit(1))
