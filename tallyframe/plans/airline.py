@@ -9,8 +9,10 @@ the shuffle, so the airline with a third of all posts does not matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyframe.operators import text
+from tallyframe.operators import classify, text
+from tallyframe.session import job_folder
 from tallyframe.sources.readers import read_table
 from tallyframe.sources.sinks import write_csv
 
@@ -61,6 +63,23 @@ def complaint_reason_counts(spark: SparkSession, base_dir: str, min_confidence:
     return text.reason_counts(posts, "airline", "negativereason", "negativereason_confidence", min_confidence)
 
 
+HOLDOUT_MODULUS = 5
+
+
+def sentiment_classifier(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Learn the sentiment label from post text and predict it for the
+    held-out posts (``tweet_id % 5 == 0``), whose labels are never read.
+
+    Posts are deduplicated by tweet_id first. The fitted model is saved
+    below the shared folder (``<job>/model``) for later scoring runs.
+    """
+    posts = _posts(spark, base_dir, "tweet_id", "airline_sentiment", "text").dropDuplicates(["tweet_id"])
+    held_out = (F.col("tweet_id") % HOLDOUT_MODULUS) == 0
+    model = classify.fit_sentiment_model(posts.filter(~held_out))
+    model.write().overwrite().save(f"{job_folder(spark, 'sentiment_classifier', run_id)}/model")
+    return classify.score_posts(model, posts.filter(held_out).select("tweet_id", "text"))
+
+
 # DuckDB oracles. Words are extracted as letter runs after the deletion step
 # instead of split on whitespace.
 _WORDS = r"""
