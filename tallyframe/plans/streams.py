@@ -17,6 +17,7 @@ from tallyframe.session import job_folder
 from tallyframe.sources.readers import read_table, stream_table, table_path
 from tallyframe.streaming import aggregates as agg
 from tallyframe.streaming import sequential as seq
+from tallyframe.streaming import upserts
 from tallyframe.streaming.results import read_latest
 
 
@@ -29,13 +30,21 @@ def _source(base_dir: str, table: str, source: str | None) -> str:
     return source or table_path(base_dir, table)
 
 
+def _stream(spark: SparkSession, base_dir: str, table: str, source: str | None,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """The table's files as a stream, typed by the table's own schema."""
+    schema = read_table(spark, base_dir, table).schema
+    return stream_table(spark, _source(base_dir, table, source), schema, max_files_per_trigger)
+
+
 def complaint_counts_stream(spark: SparkSession, base_dir: str, min_confidence: float = 0.5,
                             run_id: str | None = None, source: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Confident complaint counts per airline and reason."""
     table, ckpt = _folders(spark, "complaint_counts_stream", run_id)
-    agg.start_counting(spark, _source(base_dir, "airline_posts", source),
-                       lambda s: agg.complaint_counts(s, min_confidence), table, ckpt, max_files_per_trigger)
+    agg.start_counting(spark, _source(base_dir, "airline_posts", source), schema=read_table(spark, base_dir, "airline_posts").schema,
+                       build=lambda s: agg.complaint_counts(s, min_confidence), table=table, checkpoint=ckpt,
+                       max_files_per_trigger=max_files_per_trigger)
     return agg.read_counts(spark, table, ["airline", "negativereason"], agg.COMPLAINT_COUNTS)
 
 
@@ -43,8 +52,9 @@ def kmer_counts_stream(spark: SparkSession, base_dir: str, run_id: str | None =
                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Overlapping k-mer counts of lengths 2 to 4."""
     table, ckpt = _folders(spark, "kmer_counts_stream", run_id)
-    agg.start_counting(spark, _source(base_dir, "dna_fragments", source), agg.kmer_count_stream,
-                       table, ckpt, max_files_per_trigger)
+    agg.start_counting(spark, _source(base_dir, "dna_fragments", source), schema=read_table(spark, base_dir, "dna_fragments").schema,
+                       build=agg.kmer_count_stream, table=table, checkpoint=ckpt,
+                       max_files_per_trigger=max_files_per_trigger)
     return agg.read_counts(spark, table, ["kmer"], agg.KMER_COUNTS)
 
 
@@ -53,8 +63,9 @@ def numeronym_counts_stream(spark: SparkSession, base_dir: str, min_count: int =
     """Numeronym counts; the table keeps every numeronym, the view those
     reaching ``min_count``."""
     table, ckpt = _folders(spark, "numeronym_counts_stream", run_id)
-    agg.start_counting(spark, _source(base_dir, "book_lines", source), agg.numeronym_count_stream,
-                       table, ckpt, max_files_per_trigger)
+    agg.start_counting(spark, _source(base_dir, "book_lines", source), schema=read_table(spark, base_dir, "book_lines").schema,
+                       build=agg.numeronym_count_stream, table=table, checkpoint=ckpt,
+                       max_files_per_trigger=max_files_per_trigger)
     counts = agg.read_counts(spark, table, ["numeronym"], agg.NUMERONYM_COUNTS)
     return counts.filter(F.col("count") >= min_count)
 
@@ -63,8 +74,9 @@ def in_degree_stream(spark: SparkSession, base_dir: str, run_id: str | None = No
                      source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """In-degree of every page that is the target of a link."""
     table, ckpt = _folders(spark, "in_degree_stream", run_id)
-    agg.start_counting(spark, _source(base_dir, "web_links", source), agg.in_degree_stream,
-                       table, ckpt, max_files_per_trigger)
+    agg.start_counting(spark, _source(base_dir, "web_links", source), schema=read_table(spark, base_dir, "web_links").schema,
+                       build=agg.in_degree_stream, table=table, checkpoint=ckpt,
+                       max_files_per_trigger=max_files_per_trigger)
     return agg.read_counts(spark, table, ["node"], agg.IN_DEGREES)
 
 
@@ -73,8 +85,9 @@ def expected_degree_stream(spark: SparkSession, base_dir: str, threshold: float
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Expected degree of every protein over rows with ``p >= threshold``."""
     table, ckpt = _folders(spark, "expected_degree_stream", run_id)
-    agg.start_counting(spark, _source(base_dir, "protein_links", source),
-                       lambda s: agg.expected_degree_stream(s, threshold), table, ckpt, max_files_per_trigger)
+    agg.start_counting(spark, _source(base_dir, "protein_links", source), schema=read_table(spark, base_dir, "protein_links").schema,
+                       build=lambda s: agg.expected_degree_stream(s, threshold), table=table, checkpoint=ckpt,
+                       max_files_per_trigger=max_files_per_trigger)
     return agg.read_counts(spark, table, ["node"], agg.EXPECTED_DEGREES)
 
 
@@ -82,8 +95,7 @@ def kv_responses_stream(spark: SparkSession, base_dir: str, run_id: str | None =
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Answers to key-value requests, corrected when late requests arrive."""
     table, ckpt = _folders(spark, "kv_responses_stream", run_id)
-    stream = stream_table(spark, _source(base_dir, "kv_requests", source),
-                          max_files_per_trigger=max_files_per_trigger)
+    stream = _stream(spark, base_dir, "kv_requests", source, max_files_per_trigger)
     agg.run_stream(seq.kv_responses_stream(stream), table, ckpt, output_mode="append")
     return read_latest(spark, table, ["store_id", "seq"], seq.KV_OUTPUT)
 
@@ -92,8 +104,7 @@ def ward_occupancy_stream(spark: SparkSession, base_dir: str, capacity: int = 20
                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Occupancy snapshots, corrected when late events arrive."""
     table, ckpt = _folders(spark, "ward_occupancy_stream", run_id)
-    stream = stream_table(spark, _source(base_dir, "ward_events", source),
-                          max_files_per_trigger=max_files_per_trigger)
+    stream = _stream(spark, base_dir, "ward_events", source, max_files_per_trigger)
     agg.run_stream(seq.occupancy_stream(stream, capacity), table, ckpt, output_mode="append")
     return read_latest(spark, table, ["unit_id", "seq"], seq.WARD_OUTPUT)
 
@@ -115,8 +126,7 @@ def stock_ledger_stream(spark: SparkSession, base_dir: str, low: int = 1, high:
     """Command outcomes of the bounded ledger; idle reports go to the
     ``idle`` part of the result table (see ``read_idle_reports``)."""
     table, ckpt = _folders(spark, "stock_ledger_stream", run_id)
-    stream = stream_table(spark, _source(base_dir, "stock_commands", source),
-                          max_files_per_trigger=max_files_per_trigger)
+    stream = _stream(spark, base_dir, "stock_commands", source, max_files_per_trigger)
     opening = read_table(spark, base_dir, "opening_stock").select("account_id", "balance")
     result = seq.bounded_ledger_stream(stream, opening, low, high, idle, lateness)
     agg.run_stream(result, table, ckpt, output_mode="append", split=_split_ledger)
@@ -126,3 +136,33 @@ def stock_ledger_stream(spark: SparkSession, base_dir: str, low: int = 1, high:
 def read_idle_reports(spark: SparkSession, table: str) -> DataFrame:
     """Idle reports of a ledger stream's result table."""
     return read_latest(spark, f"{table}/idle", ["account_id"], IDLE_RESULT)
+
+
+def _merge_stream(spark: SparkSession, source: DataFrame, columns: list[str], table: str, checkpoint: str,
+                  merge, max_files_per_trigger: int | None) -> None:
+    stream = source.select(*columns)
+    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def kv_snapshot_upsert(spark: SparkSession, base_dir: str, run_id: str | None = None,
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored key-value snapshot, merged batch by batch as requests land."""
+    table, ckpt = _folders(spark, "kv_snapshot_upsert", run_id)
+    cols = [c.split()[0] for c in upserts.KV_LOG.split(", ")]
+    _merge_stream(spark, _stream(spark, base_dir, "kv_requests", source, max_files_per_trigger), cols, table, ckpt,
+                  upserts.kv_snapshot_merger(table), max_files_per_trigger)
+    return upserts.read_snapshot(spark, table, upserts.KV_SNAPSHOT)
+
+
+def ledger_balance_upsert(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000,
+                          run_id: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored closing balances, merged batch by batch as commands land."""
+    table, ckpt = _folders(spark, "ledger_balance_upsert", run_id)
+    opening = read_table(spark, base_dir, "opening_stock").select("account_id", "balance")
+    cols = [c.split()[0] for c in upserts.LEDGER_LOG.split(", ")]
+    _merge_stream(spark, _stream(spark, base_dir, "stock_commands", source, max_files_per_trigger), cols, table, ckpt,
+                  upserts.ledger_balance_merger(table, opening, low, high), max_files_per_trigger)
+    return upserts.read_snapshot(spark, table, upserts.BALANCES)

@@ -67,10 +67,10 @@ def expected_degree_stream(links: DataFrame, threshold: float = 0.0) -> DataFram
 
 def start_counting(spark: SparkSession, source: str, build: Callable[[DataFrame], DataFrame], table: str,
                    checkpoint: str, max_files_per_trigger: int | None = None,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, schema=None) -> StreamingQuery:
     """Stream the Parquet files under ``source`` through ``build`` into the
     update-log table ``table``."""
-    stream = stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = stream_table(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     return run_stream(build(stream), table, checkpoint, available_now=available_now)
 
 

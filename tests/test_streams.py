@@ -11,19 +11,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import TABLES, rows_of, sql_rows
-from tallyframe.plans import airline, books, dna, ledger, proteins, streams, wards, web
+from tallyframe.plans import airline, books, dna, kvstore, ledger, proteins, streams, wards, web
 from tallyframe.session import job_folder
 
 
 def _land(src_table: str, folder: str, parts: range, pieces: int = 6, order: str | None = None):
-    table = pq.read_table(src_table).to_pandas()
+    table = pq.read_table(src_table)
     if order:
-        table = table.sort_values(order, kind="stable")
-    bounds = np.linspace(0, len(table), pieces + 1).astype(int)
-    for i in range(pieces):
-        chunk = table.iloc[bounds[i]:bounds[i + 1]]
-        if i in parts:
-            chunk.to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"), index=False)
+        table = table.sort_by(order)
+    bounds = np.linspace(0, table.num_rows, pieces + 1).astype(int)
+    for i in parts:
+        chunk = table.slice(bounds[i], bounds[i + 1] - bounds[i])
+        pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
 def _run_twice(spark, base, name, fn, order=None, **kwargs):
@@ -79,3 +78,12 @@ def test_ledger_stream_reports_idle_accounts(spark, small):
     idle = rows_of(streams.read_idle_reports(spark, table))
     assert idle, "accounts with hours between commands must be reported idle"
     assert all(1 <= balance <= 1000 for _, balance in idle)
+
+
+@pytest.mark.parametrize("table,upsert,batch", [
+    ("kv_requests", streams.kv_snapshot_upsert, kvstore.kv_snapshot),
+    ("stock_commands", streams.ledger_balance_upsert, ledger.ledger_balances),
+], ids=["kv_snapshot", "ledger_balances"])
+def test_upserts_equal_batch_after_restart(spark, small, table, upsert, batch):
+    got = _run_twice(spark, small, table, upsert, order="ts")
+    assert rows_of(got) == rows_of(batch(spark, small))
