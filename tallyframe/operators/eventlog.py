@@ -31,10 +31,12 @@ def _bucket(seq: str, span: int) -> Column:
     return F.floor(F.col(seq) / F.lit(span)).cast("bigint")
 
 
-def _drop_copies(df: DataFrame, keys: list[str], seq: str, event_id: str) -> DataFrame:
+def _drop_copies(df: DataFrame, keys: list[str], seq: str, event_id: str,
+                 also: tuple[str, ...] = ()) -> DataFrame:
     """Drop exact repeats: in ``keys`` order by ``seq, event_id`` a copy
-    follows its original directly."""
-    w = Window.partitionBy(*keys).orderBy(seq, event_id)
+    follows its original directly. ``also`` adds sort columns that copies
+    share anyway (so every reader of the result needs the same columns)."""
+    w = Window.partitionBy(*keys).orderBy(seq, event_id, *also)
     dup = F.coalesce(F.lag(event_id).over(w) == F.col(event_id), F.lit(False))
     return df.withColumn("_dup", dup).filter(~F.col("_dup")).drop("_dup")
 
@@ -61,8 +63,8 @@ def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id",
         F.col(unit).alias("unit_id"), F.col(seq).alias("seq"), F.col(event_id).alias("_eid"),
         F.col(ts).alias("ts"), F.col(is_arrival).alias("_arr"),
         F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("_n"),
-    ).withColumn("_b", _bucket("seq", bucket_span))
-    ev = _drop_copies(ev, ["unit_id", "_b"], "seq", "_eid")
+    ).withColumn("_b", _bucket("seq", bucket_span)).filter(F.col("_b").isNotNull())
+    ev = _drop_copies(ev, ["unit_id", "_b"], "seq", "_eid", also=("ts",))
     ev = ev.withColumn("_delta", F.when(F.col("_arr"), F.col("_n")).otherwise(-F.least(F.col("_n"), cap)))
     ev = ev.withColumn("_in", F.when(F.col("_arr"), F.col("_n")).otherwise(F.lit(0).cast("bigint")))
     run = Window.partitionBy("unit_id", "_b").orderBy("seq").rowsBetween(UNBOUNDED, Window.currentRow)
@@ -71,6 +73,8 @@ def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id",
     ev = ev.withColumn("_m", F.min("_s").over(run))
 
     # Carry-in of every bucket from the buckets before it (a small table).
+    # The copy-dropping sort reads ``ts``, so the summary and the rows it is
+    # joined to read the same columns and share one shuffle of the events.
     summary = ev.groupBy("unit_id", "_b").agg(
         F.sum("_delta").alias("_tot"), F.min("_s").alias("_mn"), F.sum("_in").alias("_atot"))
     before = Window.partitionBy("unit_id").orderBy("_b").rowsBetween(UNBOUNDED, -1)
@@ -165,7 +169,7 @@ def kv_replay_detail(log: DataFrame, store: str = "store_id", seq: str = "seq",
     request in seq order, found by a bucketed last-write scan.
     """
     reqs = _kv_applied(log, store, seq, request_id, op, key, value).withColumn(
-        "_b", _bucket("seq", bucket_span))
+        "_b", _bucket("seq", bucket_span)).filter(F.col("_b").isNotNull())
     reqs = _drop_copies(reqs, ["store_id", "key", "_b"], "seq", "_rid")
     write = (F.when(F.col("op") == KV_PUT, F.struct(F.lit(True).alias("p"), F.col("value").alias("v")))
              .when(F.col("op") == KV_DELETE, F.struct(F.lit(False).alias("p"), F.lit(None).cast("int").alias("v"))))

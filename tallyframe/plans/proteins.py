@@ -144,3 +144,7 @@ SELECT t.threshold, coalesce(st.nodes, 0) AS nodes, coalesce(st.degree_sum, 0) A
        (SELECT count(*) FROM deg d WHERE d.threshold = t.threshold AND d.ed * st.nodes >= st.degree_sum) AS high_nodes
 FROM t LEFT JOIN st ON t.threshold = st.threshold
 """
+PROTEIN_LINK_REJECTS_SQL = """
+SELECT protein_a, protein_b, p,
+       CASE WHEN p IS NULL THEN 'null' WHEN isnan(p) THEN 'nan' ELSE 'out_of_range' END AS reason
+FROM protein_links WHERE p IS NULL OR isnan(p) OR p < 0 OR p > 1"""

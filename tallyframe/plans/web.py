@@ -158,3 +158,6 @@ SELECT * FROM (SELECT 'top_out', node, out_degree FROM outd ORDER BY out_degree
 UNION ALL
 SELECT 'high_degree', node, degree FROM tot, st WHERE degree * nodes >= degree_sum
 """
+WEB_LINK_REJECTS_SQL = r"""
+SELECT line_no, line FROM web_links
+WHERE NOT starts_with(line, '#') AND len(string_split(regexp_replace(line, '\r$', ''), chr(9))) < 2"""
