@@ -50,8 +50,10 @@ def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 2000) -> Data
     return est.filter(F.col("est_count") > 0).orderBy(F.desc("est_count"), F.asc("item")).limit(k)
 
 
-def approx_distinct(col: Column, rsd: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count as a double (relative standard error ``rsd``)."""
+def approx_distinct(col: Column, rsd: float = 0.008) -> Column:
+    """HyperLogLog++ distinct count as a double. The default precision gives
+    a relative standard error near 0.6%, so a 2% tolerance is over three
+    standard errors; halving ``rsd`` quadruples the per-group buffer."""
     return F.approx_count_distinct(col, rsd).cast("double")
 
 

@@ -15,6 +15,8 @@ keeps it off the heap and in the checkpoint.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,43 +37,52 @@ WARD_STATE = ("seqs array<bigint>, ids array<bigint>, ts_us array<bigint>, arriv
               "arrived array<bigint>")
 
 
-def _merge(history: pd.DataFrame, new: pd.DataFrame, id_col: str) -> tuple[pd.DataFrame, int | None]:
-    """History plus the new events not seen before, sorted by seq, and the
-    position from which results must be recomputed (None: nothing new)."""
-    new = new.drop_duplicates(id_col)
-    if len(history):
-        new = new[~new[id_col].isin(set(history[id_col].tolist()))]
-    if new.empty:
+def _rows(batches, cols: list[str]) -> list[tuple]:
+    """The rows of a group's input batches as tuples of plain values."""
+    rows: list[tuple] = []
+    for pdf in batches:
+        rows.extend(zip(*[pdf[c].tolist() for c in cols]))
+    return rows
+
+
+def _merge(history: list[tuple], new: list[tuple]) -> tuple[list[tuple], int | None]:
+    """History plus the new events whose id (second field) was not seen,
+    sorted by ``(seq, id)``, and the position from which results must be
+    recomputed (None when nothing is new). Groups are small, so plain lists
+    beat DataFrame operations here."""
+    seen = {row[1] for row in history}
+    fresh = []
+    for row in new:
+        if row[1] not in seen:
+            seen.add(row[1])
+            fresh.append(row)
+    if not fresh:
         return history, None
-    merged = pd.concat([history, new], ignore_index=True).sort_values(["seq", id_col], kind="stable")
-    merged = merged.reset_index(drop=True)
-    start = int(merged.index[merged["seq"] >= new["seq"].min()][0])
+    merged = sorted(history + fresh, key=lambda r: (r[0], r[1]))
+    start = bisect_left([r[0] for r in merged], min(r[0] for r in fresh))
     return merged, start
 
 
+def _columns(rows: list[tuple], width: int) -> list[list]:
+    return [list(c) for c in zip(*rows)] if rows else [[] for _ in range(width)]
+
+
 # ------------------------------------------------------------ key-value
 
 def _kv_apply(key, batches, state):
     store_id, k = key
-    new = pd.concat(list(batches), ignore_index=True)[["seq", "request_id", "op", "value"]]
-    new = new.rename(columns={"request_id": "rid"})
-    if state.exists:
-        seqs, rids, ops, vals = state.get
-        history = pd.DataFrame({"seq": list(seqs), "rid": list(rids), "op": list(ops), "value": list(vals)})
-    else:
-        history = pd.DataFrame({"seq": [], "rid": [], "op": [], "value": []})
-    merged, start = _merge(history, new, "rid")
+    history = list(zip(*state.get)) if state.exists else []
+    merged, start = _merge(history, _rows(batches, ["seq", "request_id", "op", "value"]))
     if start is None:
         return
     present, current = False, 0
-    for op, val in zip(merged["op"].iloc[:start].tolist(), merged["value"].iloc[:start].tolist()):
+    for _, _, op, val in merged[:start]:
         if op == 1:
             present, current = True, val
         elif op == 2:
             present = False
     out = []
-    for seq, op, val in zip(merged["seq"].iloc[start:].tolist(), merged["op"].iloc[start:].tolist(),
-                            merged["value"].iloc[start:].tolist()):
+    for seq, _, op, val in merged[start:]:
         if op == 1:
             present, current, resp = True, val, 1
         elif op == 2:
@@ -80,9 +91,8 @@ def _kv_apply(key, batches, state):
             resp = current if present else 0
         else:
             resp = 0
-        out.append((store_id, int(seq), int(op), int(k), int(resp)))
-    state.update((merged["seq"].astype("int64").tolist(), merged["rid"].astype("int64").tolist(),
-                  merged["op"].astype("int64").tolist(), merged["value"].astype("int64").tolist()))
+        out.append((store_id, seq, op, k, resp))
+    state.update(tuple(_columns(merged, 4)))
     yield pd.DataFrame(out, columns=["store_id", "seq", "op", "key", "response"])
 
 
@@ -100,36 +110,33 @@ def kv_responses_stream(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ledger
 
 def _ledger_apply_factory(low: int, high: int, idle_ms: int):
+    columns = ["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance"]
+
     def apply(key, batches, state):
         (account_id,) = key
         if state.hasTimedOut:
             opening, seqs, ids, cmds, amts, bals, max_ts, _ = state.get
             balance = bals[-1] if len(bals) else opening
             state.update((opening, seqs, ids, cmds, amts, bals, max_ts, True))
-            yield pd.DataFrame([("idle", account_id, None, None, None, "idle", int(balance))],
-                               columns=["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance"])
+            yield pd.DataFrame([("idle", account_id, None, None, None, "idle", int(balance))], columns=columns)
             return
-        new = pd.concat(list(batches), ignore_index=True)
+        rows = _rows(batches, ["seq", "command_id", "command", "amount", "opening", "ts_ms"])
+        batch_ts = max(r[5] for r in rows)
         if state.exists:
             opening, seqs, ids, cmds, amts, bals, max_ts, idle = state.get
-            history = pd.DataFrame({"seq": list(seqs), "command_id": list(ids), "command": list(cmds),
-                                    "amount": list(amts), "balance": list(bals)})
+            history = list(zip(seqs, ids, cmds, amts, bals))
+            max_ts = max(int(max_ts), batch_ts)
         else:
-            opening, max_ts, idle = int(new["opening"].iloc[0]), None, False
-            history = pd.DataFrame({"seq": [], "command_id": [], "command": [], "amount": [], "balance": []})
-        batch_ts = int(new["ts_ms"].max())
-        max_ts = batch_ts if max_ts is None else max(int(max_ts), batch_ts)
-        merged, start = _merge(history, new[["seq", "command_id", "command", "amount"]], "command_id")
+            opening, max_ts, idle, history = rows[0][4], batch_ts, False, []
+        merged, start = _merge(history, [(r[0], r[1], r[2], r[3], None) for r in rows])
+        state.setTimeoutTimestamp(max_ts + idle_ms)
         if start is None:
-            state.update((opening, list(seqs), list(ids), list(cmds), list(amts), list(bals), max_ts, idle))
-            state.setTimeoutTimestamp(max_ts + idle_ms)
+            state.update((opening, *_columns(history, 5), max_ts, idle))
             return
-        balance = int(merged["balance"].iloc[start - 1]) if start > 0 else int(opening)
-        balances = merged["balance"].tolist()
+        balance = merged[start - 1][4] if start > 0 else opening
         out = []
         for pos in range(start, len(merged)):
-            cmd = merged["command"].iat[pos]
-            amount = int(merged["amount"].iat[pos])
+            seq, cid, cmd, amount, _ = merged[pos]
             if cmd == "ADD":
                 ok = balance + amount <= high
                 reason = "ok" if ok else "overflow"
@@ -140,15 +147,10 @@ def _ledger_apply_factory(low: int, high: int, idle_ms: int):
                 balance = balance - amount if ok else balance
             else:
                 ok, reason = False, "unknown"
-            balances[pos] = balance
-            out.append(("outcome", account_id, int(merged["seq"].iat[pos]), int(merged["command_id"].iat[pos]),
-                        ok, reason, balance))
-        state.update((opening, merged["seq"].astype("int64").tolist(), merged["command_id"].astype("int64").tolist(),
-                      [c if isinstance(c, str) else None for c in merged["command"].tolist()],
-                      merged["amount"].astype("int64").tolist(),
-                      [int(b) for b in balances], max_ts, False))
-        state.setTimeoutTimestamp(max_ts + idle_ms)
-        yield pd.DataFrame(out, columns=["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance"])
+            merged[pos] = (seq, cid, cmd if isinstance(cmd, str) else None, amount, balance)
+            out.append(("outcome", account_id, seq, cid, ok, reason, balance))
+        state.update((opening, *_columns(merged, 5), max_ts, False))
+        yield pd.DataFrame(out, columns=columns)
 
     return apply
 
@@ -183,29 +185,20 @@ def _interval_ms(text: str) -> int:
 # --------------------------------------------------------------- wards
 
 def _ward_apply_factory(capacity: int):
+    columns = ["unit_id", "seq", "ts", "capacity", "occupied", "waiting", "served", "arrived"]
+
     def apply(key, batches, state):
         (unit_id,) = key
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.rename(columns={"event_id": "eid"})[["seq", "eid", "ts_us", "is_arrival", "n"]]
-        cols = ["seq", "eid", "ts_us", "is_arrival", "n", "occupied", "waiting", "served", "arrived"]
-        if state.exists:
-            history = pd.DataFrame(dict(zip(cols, [list(v) for v in state.get])))
-        else:
-            history = pd.DataFrame({c: [] for c in cols})
-        merged, start = _merge(history, new, "eid")
+        history = list(zip(*state.get)) if state.exists else []
+        new = [r + (0, 0, 0, 0) for r in _rows(batches, ["seq", "event_id", "ts_us", "is_arrival", "n"])]
+        merged, start = _merge(history, new)
         if start is None:
             return
-        if start > 0:
-            prev = merged.iloc[start - 1]
-            occ, wait, served, arrived = (int(prev["occupied"]), int(prev["waiting"]),
-                                          int(prev["served"]), int(prev["arrived"]))
-        else:
-            occ = wait = served = arrived = 0
-        counters = {c: merged[c].tolist() for c in ("occupied", "waiting", "served", "arrived")}
+        occ, wait, served, arrived = merged[start - 1][5:9] if start > 0 else (0, 0, 0, 0)
         out = []
         for pos in range(start, len(merged)):
-            n = int(merged["n"].iat[pos])
-            if bool(merged["is_arrival"].iat[pos]):
+            seq, eid, ts_us, is_arrival, n = merged[pos][:5]
+            if is_arrival:
                 arrived += n
                 total = occ + wait + n
                 occ = min(total, capacity)
@@ -217,17 +210,12 @@ def _ward_apply_factory(capacity: int):
                 fill = min(wait, capacity - occ)
                 occ += fill
                 wait -= fill
-            for c, v in (("occupied", occ), ("waiting", wait), ("served", served), ("arrived", arrived)):
-                counters[c][pos] = v
-            out.append((unit_id, int(merged["seq"].iat[pos]),
-                        pd.Timestamp(int(merged["ts_us"].iat[pos]), unit="us", tz="UTC"),
-                        capacity, occ, wait, served, arrived))
-        state.update((merged["seq"].astype("int64").tolist(), merged["eid"].astype("int64").tolist(),
-                      merged["ts_us"].astype("int64").tolist(), merged["is_arrival"].astype(bool).tolist(),
-                      merged["n"].astype("int64").tolist(),
-                      *[[int(v) for v in counters[c]] for c in ("occupied", "waiting", "served", "arrived")]))
-        yield pd.DataFrame(out, columns=["unit_id", "seq", "ts", "capacity", "occupied", "waiting",
-                                         "served", "arrived"])
+            merged[pos] = (seq, eid, ts_us, is_arrival, n, occ, wait, served, arrived)
+            out.append((unit_id, seq, ts_us, capacity, occ, wait, served, arrived))
+        state.update(tuple(_columns(merged, 9)))
+        frame = pd.DataFrame(out, columns=columns)
+        frame["ts"] = pd.to_datetime(frame["ts"], unit="us", utc=True)
+        yield frame
 
     return apply
 
