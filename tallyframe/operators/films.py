@@ -59,7 +59,8 @@ def clean_film_records(lines: DataFrame, line: str = "line", integer_scores: boo
 
     Whole numbers are an optional sign and ASCII digits; the ``-1`` sentinel
     and other text are null. With ``integer_scores`` the score must be a
-    whole number too (``8.5`` becomes null), as the original job parsed it.
+    whole number too (``8.5`` becomes null), the stricter rule some
+    published counts were made with.
     """
     f = F.col("_fields")
     good = film_fields(lines, line).filter(

@@ -40,7 +40,7 @@ def write_kmer_report(spark: SparkSession, input_dir: str, output_dir: str,
 def kmer_report_without_last_window(spark: SparkSession, base_dir: str,
                                     ks: Sequence[int] = DEFAULT_KS) -> DataFrame:
     """The counts with the window ending at each row's last symbol left out,
-    as the original job produced them."""
+    to compare with published counts made under that rule."""
     return kmer_counts(_fragments(spark, base_dir, "sequence"), "sequence", ks, include_last=False)
 
 

@@ -60,8 +60,8 @@ def write_film_top_rated_year_genre_report(spark: SparkSession, input_dir: str,
 
 
 def film_top_rated_integer_scores(spark: SparkSession, base_dir: str, min_score: float = 8) -> DataFrame:
-    """The same counts accepting only whole-number scores, as the original
-    job computed them."""
+    """The same counts accepting only whole-number scores (``8.5`` is not a
+    score), to compare with published counts made under that rule."""
     typed = films.clean_film_records(_lines(spark, base_dir), integer_scores=True)
     return films.top_rated_by_year_genre(typed, min_score)
 

@@ -1,5 +1,5 @@
-"""Readers and writers: the project's Parquet tables, the plain-text and CSV
-formats the original jobs consumed, and the text/CSV reports they wrote."""
+"""Readers and writers: Parquet tables and streams, plain-text and CSV
+inputs, and the key-value, tuple and CSV report formats."""
 
 from tallyframe.sources.readers import (
     read_command_log,

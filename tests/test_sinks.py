@@ -68,3 +68,25 @@ def test_report_writers(spark, small):
     one = spark.read.option("header", "true").csv(f"{out}/wards/{units[0]}")
     assert one.columns == ["time", "total_beds", "in", "out", "treatments", "infections"]
     assert one.filter(F.col("time").cast("long") < 0).count() == 0
+
+
+def test_text_readers(spark):
+    from tallyframe.operators import eventlog
+    from tallyframe.sources.readers import read_command_log, read_csv, read_weighted_edges
+    folder = _out()
+    # A made-up request log: one store per file, one "op [key [value]]" per line.
+    with open(os.path.join(folder, "store-a.txt"), "w") as f:
+        f.write("1 22 23\n1 105 100\n3 22\n2 105\n3 105\n0\n3 22\n")
+    log = read_command_log(spark, os.path.join(folder, "store-a.txt"))
+    rows = [(r.seq, r.op, r.key, r.value) for r in log.orderBy("seq").collect()]
+    assert rows[0] == (1, 1, 22, 23) and rows[5] == (6, 0, -1, -1)
+    answers = eventlog.kv_responses(log.withColumn("request_id", F.col("seq")))
+    assert [r.response for r in answers.orderBy("seq").collect()] == [1, 1, 23, 1, 0, 0]
+    edges_path = os.path.join(folder, "edges.txt")
+    with open(edges_path, "w") as f:
+        f.write("1 2 0.6\n1 3 0.9\n")
+    assert rows_of(read_weighted_edges(spark, edges_path)) == [("1", "2", 0.6), ("1", "3", 0.9)]
+    csv_path = os.path.join(folder, "posts.csv")
+    with open(csv_path, "w") as f:
+        f.write("tweet_id,airline,text\n1,Aerova,\"late, again\"\n")
+    assert [tuple(r) for r in read_csv(spark, csv_path).collect()] == [(1, "Aerova", "late, again")]
