@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "tallyframe",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Session with adaptive execution on, a UTC clock and the UI off.
 
     On a cluster, leave ``master`` unset and size ``shuffle_partitions`` so a
     shuffle partition stays near 128-256 MB; adaptive execution then coalesces
-    small partitions and splits skewed join partitions at run time.
+    small partitions and splits skewed join partitions at run time. With
+    ``rocksdb_state`` streaming state lives in RocksDB instead of the JVM
+    heap (choose it before a stream's first run; its checkpoint keeps it).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "tallyframe",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
