@@ -28,8 +28,8 @@ def with_words(posts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def fit_sentiment_model(train: DataFrame, label: str = "airline_sentiment", text: str = "text",
-                        labels: Sequence[str] = LABELS, num_features: int = 1 << 18,
-                        reg_param: float = 0.02, max_iter: int = 100) -> PipelineModel:
+                        labels: Sequence[str] = LABELS, num_features: int = 1 << 16,
+                        reg_param: float = 0.02, max_iter: int = 30) -> PipelineModel:
     """Fit the text-to-label pipeline on posts whose label is one of ``labels``."""
     kept = with_words(train.filter(F.col(label).isin(list(labels))), text)
     indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
