@@ -66,3 +66,31 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     checkpoint again; without it every call gets a fresh folder.
     """
     return os.path.join(shared_folder(spark), "tallyframe", job, run_id or uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tallyframe`` importable in every Python worker of this
+    application by zipping the installed package and adding it with
+    ``addPyFile`` (Spark copies it to the executors). Needed when the
+    workers do not already have the package, for example when the session
+    was started from another working directory. Done once per application.
+    """
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tallyframe-"), "tallyframe.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -90,3 +90,18 @@ def test_text_readers(spark):
     with open(csv_path, "w") as f:
         f.write("tweet_id,airline,text\n1,Aerova,\"late, again\"\n")
     assert [tuple(r) for r in read_csv(spark, csv_path).collect()] == [(1, "Aerova", "late, again")]
+
+
+def test_ship_package_once(spark):
+    from tallyframe.session import ship_package
+    ship_package(spark)
+    ship_package(spark)
+    assert spark.range(4).mapInPandas(_import_probe, "ok boolean").first().ok
+
+
+def _import_probe(batches):
+    import pandas as pd
+
+    import tallyframe.operators.eventlog  # the shipped package imports on the worker
+    for _ in batches:
+        yield pd.DataFrame({"ok": [tallyframe.operators.eventlog.KV_PUT == 1]})
