@@ -96,12 +96,12 @@ def test_ship_package_once(spark):
     from tallyframe.session import ship_package
     ship_package(spark)
     ship_package(spark)
-    assert spark.range(4).mapInPandas(_import_probe, "ok boolean").first().ok
 
+    def probe(batches):
+        import pandas as pd
 
-def _import_probe(batches):
-    import pandas as pd
+        import tallyframe.operators.eventlog as eventlog  # comes from the shipped package
+        for _ in batches:
+            yield pd.DataFrame({"ok": [eventlog.KV_PUT == 1]})
 
-    import tallyframe.operators.eventlog  # the shipped package imports on the worker
-    for _ in batches:
-        yield pd.DataFrame({"ok": [tallyframe.operators.eventlog.KV_PUT == 1]})
+    assert spark.range(4).mapInPandas(probe, "ok boolean").first().ok
