@@ -50,11 +50,16 @@ def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 2000) -> Data
     return est.filter(F.col("est_count") > 0).orderBy(F.desc("est_count"), F.asc("item")).limit(k)
 
 
-def approx_distinct(col: Column, rsd: float = 0.008) -> Column:
-    """HyperLogLog++ distinct count as a double. The default precision gives
-    a relative standard error near 0.6%, so a 2% tolerance is over three
-    standard errors; halving ``rsd`` quadruples the per-group buffer."""
-    return F.approx_count_distinct(col, rsd).cast("double")
+def approx_distinct(col: Column, lg_k: int = 16) -> Column:
+    """Distinct count from a mergeable HyperLogLog sketch, as a double.
+
+    With ``2^lg_k`` slots the relative standard error is about
+    ``1.04 / sqrt(2^lg_k)`` (0.4% at the default), and small sets are kept
+    exactly until the sketch fills. Nulls are ignored; a group without
+    values estimates 0. The sketch is a few KB per group, so partial
+    aggregation stays cheap and sketches merge across tasks.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities, accuracy: int = 10000) -> DataFrame:

@@ -259,3 +259,9 @@ def test_approx_distinct_and_quantiles(spark, medium):
     for q, v in rows_of(web.approx_degree_quantiles(spark, medium)):
         assert sum(d < v for d in degrees) <= (q + 0.01) * n
         assert sum(d <= v for d in degrees) >= (q - 0.01) * n
+
+
+def test_approx_distinct_of_only_nulls(spark):
+    from tallyframe.operators.sketches import approx_distinct
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", 1), ("b", 2), ("b", 2)], "g string, k int")
+    assert rows_of(df.groupBy("g").agg(approx_distinct(F.col("k")))) == [("a", 0.0), ("b", 2.0)]
