@@ -1,11 +1,14 @@
 """Bounded-memory summaries: heavy hitters, distinct counts and quantiles.
 
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-Summaries", PODS 2012). Each task folds its rows batch by batch into at most
-``capacity`` counters; the per-task summaries (``capacity`` rows each) are
-summed by key and pruned once more. Every estimate is a lower bound that is
-at most ``N / (capacity + 1)`` below the true count, where ``N`` is the number
-of items seen, whatever the skew.
+All three are mergeable sketches kept by JVM-side aggregate functions, so
+each task folds its rows into a summary of bounded size and only the
+summaries reach the shuffle, however skewed the input is.
+
+* Heavy hitters: ``approx_top_k``, a frequent-items sketch with
+  ``max_items_tracked`` counters; every estimate is within about
+  ``3.5 * N / max_items_tracked`` of the true count for ``N`` items.
+* Distinct counts: a HyperLogLog sketch (``hll_sketch_agg``).
+* Quantiles: ``percentile_approx`` (merged quantile summaries).
 """
 
 from __future__ import annotations
@@ -14,40 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries_partition(col: str, capacity: int):
-    import pandas as pd
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            values = pdf[col].dropna()
-            if values.empty:
-                continue
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"item": summary.index.astype(str), "c": summary.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, col: str, k: int, capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most frequent values of ``col``: ``item, est_count``.
-
-    Only ``capacity`` counters per task reach the shuffle; the final prune
-    subtracts the ``(capacity+1)``-th largest merged counter from all.
-    """
-    partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries_partition(col, capacity), "item string, c bigint")
-    merged = partial.groupBy("item").agg(F.sum("c").alias("c"))
-    # The (capacity+1)-th largest merged counter; 0 when there are fewer.
-    cut = (merged.orderBy(F.desc("c")).limit(capacity + 1)
-           .agg(F.when(F.count(F.lit(1)) > capacity, F.min("c")).otherwise(F.lit(0)).alias("cut")))
-    est = merged.crossJoin(F.broadcast(cut)).select("item", (F.col("c") - F.col("cut")).alias("est_count"))
-    # A top-k sort over at most capacity rows per task.
-    return est.filter(F.col("est_count") > 0).orderBy(F.desc("est_count"), F.asc("item")).limit(k)
+def heavy_hitters(df: DataFrame, col: str, k: int, max_items_tracked: int = 10000) -> DataFrame:
+    """Approximate ``k`` most frequent non-null values of ``col``:
+    ``item, est_count`` (at most ``k`` rows)."""
+    top = df.select(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(max_items_tracked)})").alias("_top"))
+    items = top.select(F.inline("_top")).filter(F.col("item").isNotNull())
+    return items.select(F.col("item").cast("string").alias("item"), F.col("count").cast("bigint").alias("est_count"))
 
 
 def approx_distinct(col: Column, lg_k: int = 16) -> Column:

@@ -62,10 +62,10 @@ def write_word_length_report(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def approx_top_numeronyms(spark: SparkSession, base_dir: str, k: int = 100,
-                          min_length: int = 3, capacity: int = 2000) -> DataFrame:
+                          min_length: int = 3, max_items_tracked: int = 10000) -> DataFrame:
     """Approximate ``k`` most frequent numeronyms in one bounded-memory pass."""
     occ = numeronyms(_lines(spark, base_dir, "text"), "text", min_length)
-    return heavy_hitters(occ, "numeronym", k, capacity).select(
+    return heavy_hitters(occ, "numeronym", k, max_items_tracked).select(
         F.col("item").alias("numeronym"), "est_count")
 
 

@@ -107,9 +107,9 @@ def write_web_degree_report(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def approx_top_in_degree(spark: SparkSession, base_dir: str, k: int = 10,
-                         capacity: int = 2000) -> DataFrame:
+                         max_items_tracked: int = 10000) -> DataFrame:
     """Approximate ``k`` pages with most incoming links (bounded memory)."""
-    return heavy_hitters(edges(spark, base_dir), "dst", k, capacity).select(
+    return heavy_hitters(edges(spark, base_dir), "dst", k, max_items_tracked).select(
         F.col("item").alias("node"), F.col("est_count").alias("est_in_degree"))
 
 

@@ -231,18 +231,22 @@ def test_heavy_hitters_error_bound(spark, medium):
     exact = dict(rows_of(occ.groupBy("numeronym").count()))
     n = sum(exact.values())
     k = 20
-    # A small summary forces pruning, so the bound is exercised.
-    est = dict(rows_of(heavy_hitters(occ, "numeronym", k, capacity=200).select("item", "est_count")))
+    # A small sketch makes the bound bite; its error is at most 3.5 n / size.
+    size = 512
+    bound = 3.5 * n / size
+    est = dict(rows_of(heavy_hitters(occ, "numeronym", k, max_items_tracked=size)))
     kth = sorted(exact.values(), reverse=True)[k - 1]
-    bound = n / 201
+    assert len(est) == k
     for item, e in est.items():
-        assert exact[item] - bound <= e <= exact[item]
+        assert abs(e - exact[item]) <= bound
         assert exact[item] >= kth - 2 * bound
     for item, c in exact.items():
         if c > kth + 2 * bound:
             assert item in est
-    top = books.approx_top_numeronyms(spark, medium, k=10)
-    assert top.count() == 10
+    top = dict(rows_of(books.approx_top_numeronyms(spark, medium, k=10)))
+    tenth = sorted(exact.values(), reverse=True)[9]
+    assert len(top) == 10
+    assert all(abs(top[i] - exact[i]) <= 0.001 * n and exact[i] >= tenth - 0.002 * n for i in top)
 
 
 def test_approx_distinct_and_quantiles(spark, medium):

@@ -11,7 +11,8 @@ JVM_ONLY = [
     books.book_tokens, books.numeronym_report, books.numeronym_counts_by_book, books.word_length_report,
     dna.kmer_report, dna.kmer_counts_by_genome, dna.top_kmers_per_length,
     web.parse_web_links, web.total_degree, web.high_degree_count, web.web_degree_report,
-    web.degree_distribution, web.approx_degree_quantiles, web.approx_distinct_pages,
+    web.degree_distribution, web.approx_degree_quantiles, web.approx_distinct_pages, web.approx_top_in_degree,
+    books.approx_top_numeronyms,
     proteins.expected_degree, proteins.protein_expected_degree_report, proteins.expected_degree_threshold_sweep,
     films.clean_film_records, films.film_duration_by_country_report, films.film_top_rated_year_genre_report,
     catalogue.movie_catalogue_report, catalogue.movies_per_genre_and_year,
