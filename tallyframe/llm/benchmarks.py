@@ -122,14 +122,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
     windows = store(map_batches(items, _item_windows(size), "item long, n int, hash long, phrase binary")
                     .groupBy("n", "hash", "phrase").agg(F.collect_set("item").alias("items")), "benchmark-windows")
     parts = max(1, -(-windows.count() // most_windows))
-    found = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
+    found = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                              F.lit(None).cast("array<long>").alias("items"), F.lit(None).cast(SPANS).alias("spans"))
+    kind = found.schema["id"].dataType.simpleString()
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("hash"), F.lit(parts)) == part).collect()
         held = documents.sparkSession.sparkContext.broadcast(
             [(r["n"], r["hash"], bytes(r["phrase"]), list(r["items"])) for r in rows])
-        found = map_batches(found, _scan(held),
-                            f"id long, text string, n_words long, n_hit long, items array<long>, spans {SPANS}")
+        found = map_batches(found, _scan(held), f"id {kind}, text string, n_words long, n_hit long, items array<long>, spans {SPANS}")
     return found
 
 

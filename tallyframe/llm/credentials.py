@@ -176,6 +176,18 @@ def _with_random(scanned: DataFrame, false_share: float) -> Column:
         - F.array_position(F.array(*map(F.lit, KINDS)), b["kind"]).cast("int")))
 
 
+def redact(text: str | None, spans: list[dict], mark: str = "[credential]") -> str | None:
+    """``text`` with ``mark`` in place of each span; overlapping spans become one."""
+    if not spans:
+        return text
+    out, at = [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if span["start"] >= at:
+            out += [text[at:span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join(out) + text[at:]
+
+
 def credentials(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credentials in each document: counts by pattern, and all spans."""
     found = find_credentials(read_table(spark, base_dir, "documents"))
