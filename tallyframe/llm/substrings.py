@@ -153,7 +153,8 @@ def expand_intervals(group: np.ndarray, age: np.ndarray, left: np.ndarray, right
             gap = at[1:] - at[:-1]
             same = within[1:] == within[:-1]
             level = np.log2(np.where(same, gap, 1)).astype(np.int64)
-            shared = np.minimum(table[level, at[:-1] + 1], table[level, np.where(same, at[1:] + 1 - (1 << level), 0)])
+            shared = np.minimum(table[level, np.where(same, at[:-1] + 1, 0)],
+                                table[level, np.where(same, at[1:] + 1 - (1 << level), 0)])
             new = np.r_[True, ~same | (shared + distance < length)]
             begins = np.flatnonzero(new)
             oldest = np.minimum.reduceat(age[order[at]], begins)[np.cumsum(new) - 1]
