@@ -258,7 +258,7 @@ def _remove(length: int):
 
 
 def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = 100, gram: int = 24, contents_per_task: int = 50_000) -> DataFrame:
+                             length: int = 100, gram: int = 24, contents_per_task: int = 5000) -> DataFrame:
     """Texts without the passages of ``length`` bytes or more that occur earlier.
 
     Returns one row per input row: ``id``, ``text`` (the input as UTF-8
