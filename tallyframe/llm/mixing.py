@@ -103,9 +103,11 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
         "number", blocks.alias("blocks"), F.round(F.col("target") * blocks / F.col("source_size")).cast("long").alias("slots"))
     counted = counted.select("*", (F.sum("slots").over(Window.orderBy("number")) - F.col("slots")).alias("first"),
                              F.sum("slots").over(Window.partitionBy()).alias("all"))
-    # Long ranges are made in pieces, so that no source is one task's work.
+    # Long ranges are made in pieces, spread over a set number of tasks: by size
+    # alone, the few rows that stand for all slots would go to one.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = counted.where("slots > 0").withColumn("range", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / 4096)))).repartition("number", "range")
+        F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / 4096)))).repartition(tasks, "number", "range")
     slots = ranges.withColumn("nth", F.explode(F.sequence(
         F.col("range") * 4096, F.least((F.col("range") + 1) * 4096, F.col("slots")) - 1)))
     slots = slots.withColumn("place", permuted(F.col("first") + F.col("nth"), F.col("all"), F.lit(seed)))
