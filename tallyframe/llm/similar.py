@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import textscan
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.tasks import by_group, map_batches, store
+from tallyframe.llm.tasks import by_group, map_batches, split_by_ids, store
 from tallyframe.sources.readers import read_table
 
 #: Bounds of one chunk of a family: sets, and shingles of all its sets.
@@ -263,8 +263,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         F.greatest(F.ceil(F.count("*") / chunk_sets), F.ceil(F.sum("size") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
     chosen = chosen.join(bounds, "family").select(
         "first", "content", "copies", "family", "chunks", F.pmod(F.xxhash64("content"), "chunks").cast("int").alias("chunk"))
+    candidates, _ = split_by_ids(texts, "id", chosen.select(F.col("first").alias("id")))
     sets = map_batches(
-        texts.join(chosen, F.col("id").eqNullSafe(F.col("first")))
+        candidates.join(chosen, F.col("id").eqNullSafe(F.col("first")))
         .select("text", "content", "copies", "family", "chunks", "chunk"), _chosen_sets(n),
         "content long, copies long, family long, chunks int, chunk int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")

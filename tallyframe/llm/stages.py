@@ -17,7 +17,7 @@ from tallyframe.llm.benchmarks import find_benchmark_passages
 from tallyframe.llm.credentials import find_credentials, redact
 from tallyframe.llm.mixing import mix_texts
 from tallyframe.llm.similar import similar_documents
-from tallyframe.llm.tasks import map_batches
+from tallyframe.llm.tasks import map_batches, split_by_ids, store
 from tallyframe.llm.toxicity import fit_grammar, labelled_sample, score_toxicity
 from tallyframe.sources.readers import read_table
 
@@ -39,8 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     Rows equal in id and text count as one document. Of rows that share an id
     but not the text, all stay if one does.
     """
-    kept = similar_documents(docs).where(F.col("component").eqNullSafe(F.col("id"))).select("id").distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    found = store(similar_documents(docs).select("id", F.col("component").eqNullSafe(F.col("id")).alias("kept")), "near-copies")
+    by_id = found.groupBy("id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = by_id.where("not kept or rows > 1")
+    some, others = split_by_ids(docs, "doc_id", doubtful.select("id"))
+    dropped = by_id.where("not kept").select("id")
+    some = some.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left_anti").dropDuplicates(["doc_id", "text"])
+    return some.unionByName(others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

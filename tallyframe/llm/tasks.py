@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.session import job_folder, ship_package
 
@@ -52,3 +53,22 @@ def by_group(batches: Iterator[pa.RecordBatch], key: str, rows: int = 50_000) ->
         held, count = table.slice(cut).to_batches(), table.num_rows - cut
     if count:
         yield pa.Table.from_batches(held)
+
+
+def split_by_ids(df: DataFrame, col: str, ids: DataFrame, bits: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have one of ``ids`` in ``col``, and rows that surely do not.
+
+    The ids (one column, ``id``) are marked by hash in a bitmap of at most
+    ``bits`` bits, which every executor gets. So only the first part, which has
+    all rows with such an id and few others, needs a join, and the long texts
+    of the second part are never shuffled. With very many ids the first part
+    grows; no row is ever in the wrong part.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    maps = ids.select(place(F.col("id")).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    bit = F.bitmap_bit_position(place(F.col(col)))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = df.join(F.broadcast(maps), F.bitmap_bucket_number(place(F.col(col))) == F.col("bucket"), "left")
+    marked = marked.withColumn("bitmap", F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False)))
+    return marked.where("bitmap").select(*df.columns), marked.where("not bitmap").select(*df.columns)
