@@ -157,7 +157,11 @@ def _probe(part: Broadcast):
             for row, data, offsets in textscan.pieces(batch.column("text")):
                 tokens, first = tokens_of(data, offsets)
                 here = batch.slice(row, len(first) - 1)
-                found = np.stack([find_levels(tokens, 0, held), find_levels(pairs_of(tokens), 1, held)], 1)
+                found = np.zeros((len(tokens), 2), np.uint8)
+                for order, keys in enumerate((tokens, pairs_of(tokens))):
+                    # Frequent n-grams have the most levels, so each is probed once for all its places.
+                    distinct, back = np.unique(keys, return_inverse=True)
+                    found[:, order] = find_levels(distinct, order, held)[back]
                 if here.column("levels").null_count < len(here):
                     found |= np.concatenate([np.frombuffer(b.as_buffer(), np.uint8) for b in here.column("levels")]).reshape(-1, 2)
                 out = pa.Array.from_buffers(pa.binary(), len(here), [
@@ -202,7 +206,7 @@ def _score(frequent: Broadcast, tokens: int, words: int):
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                most_frequent: int = 1_000_000, part_bytes: int = 256 << 20) -> DataFrame:
+                most_frequent: int = 250_000, part_bytes: int = 256 << 20) -> DataFrame:
     """Log10 probabilities of texts under models of the ``training`` texts.
 
     Tokens are words without ASCII white space, A-Z lower-cased, and an end for
