@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # An optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Sentinel that marks a missing value in the raw film exports.
 MISSING_SENTINEL = -1
 

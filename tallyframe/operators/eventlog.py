@@ -296,15 +296,16 @@ def bounded_ledger(commands: DataFrame, opening: DataFrame, low: int = 1, high:
 
     The opening balance travels as a first pseudo-event of its account, so
     one shuffle by account and a sort within partitions feed a streaming
-    replay that carries the current account across Arrow batches.
+    replay that carries the current account across Arrow batches. It has
+    numbers in every column: a null would turn ids into floats in pandas.
     """
     cmds = commands.select(
         F.col(account).alias("account_id"), F.lit(1).alias("_kind"), F.col(seq).alias("seq"),
         F.col(command_id).alias("command_id"), F.col(command).alias("command"),
         F.col(amount).cast("bigint").alias("amount"))
     opens = opening.select(
-        F.col("account_id"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("command_id"), F.lit(None).cast("string").alias("command"),
+        F.col("account_id"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("seq"),
+        F.lit(0).cast("bigint").alias("command_id"), F.lit(None).cast("string").alias("command"),
         F.col("balance").cast("bigint").alias("amount"))
     ordered = (cmds.unionByName(opens).repartition("account_id")
                .sortWithinPartitions("account_id", "_kind", "seq", "command_id"))

@@ -2,7 +2,7 @@
 id, title, year, duration, genres, premiere, score, votes, countries.
 
 Lines are cut at every comma followed by an even number of double quotes
-(so commas inside a quoted field do not cut); lines giving other than nine
+(so commas inside a quoted field do not cut), in one pass over the line; lines giving other than nine
 fields are quarantined. List fields are quoted and comma-separated when
 they hold several items. Parsing is pure column expressions: no UDF and
 no exception path, so bad values become nulls inside whole-stage codegen.
@@ -16,16 +16,28 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import decimal_number, whole_number
 from tallyframe.functions.text import strip_control
 
-# A comma followed by an even number of double quotes up to the line end.
-FIELD_CUT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 FIELD_COUNT = 9
 HEADER_FIRST_FIELD = "id"
 FILM_COLUMNS = ("line_no", "film_id", "title", "year", "duration", "genres", "score", "countries")
 
 
 def cut_fields(line: Column) -> Column:
-    """The quote-aware fields of a CSV line (an empty line has one field)."""
-    return F.split(line, FIELD_CUT, -1)
+    """The quote-aware fields of a CSV line (an empty line has one field).
+
+    The line is taken apart at its quotes. Commas in a part with an odd number
+    of quotes after it are masked while the rest of the commas cut.
+    """
+    parts = F.split(F.replace(line, F.lit("\x01"), F.lit("\x01a")), '"', -1)
+
+    def mask(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part, i: F.when(
+            (F.size(parts) - i) % 2 == 0, F.replace(part, F.lit(","), F.lit("\x01b"))).otherwise(part)), '"')
+
+    # The outer array hands the parts over as a value; as an expression they
+    # would be made again for every part.
+    masked = F.element_at(F.transform(F.array(parts), mask), 1)
+    return F.transform(F.split(masked, ",", -1), lambda field: F.replace(
+        F.replace(field, F.lit("\x01b"), F.lit(",")), F.lit("\x01a"), F.lit("\x01")))
 
 
 def film_list(field: Column) -> Column:
@@ -49,9 +61,13 @@ def _unquote(field: Column) -> Column:
 
 
 def film_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Every line with its ``_fields`` array and ``field_count``."""
-    return lines.withColumn("_fields", cut_fields(F.col(line))).withColumn(
-        "field_count", F.size("_fields").cast("int"))
+    """Every line with its ``_fields`` array and ``field_count``.
+
+    The fields come out of a generator, so that later filters and columns read
+    them instead of cutting the line again.
+    """
+    cut = F.inline(F.array(F.struct(cut_fields(F.col(line)).alias("_fields"))))
+    return lines.select("*", cut).withColumn("field_count", F.size("_fields").cast("int"))
 
 
 def clean_film_records(lines: DataFrame, line: str = "line", integer_scores: bool = False) -> DataFrame:

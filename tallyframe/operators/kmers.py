@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import drop_trailing_cr
@@ -25,19 +25,6 @@ def symbols(seq: Column) -> Column:
     return F.regexp_extract_all(drop_trailing_cr(seq), F.lit(r"(?s)(.)"), 1)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots over all slots
-    before a row-multiplying step; large inputs and streams keep their own
-    splits."""
-    if df.isStreaming:
-        return df
-    spark: SparkSession = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def kmer_occurrences(df: DataFrame, col: str, ks: Sequence[int] = (2, 3, 4),
                      include_last: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per window: ``*keep, k, kmer``.
@@ -47,7 +34,7 @@ def kmer_occurrences(df: DataFrame, col: str, ks: Sequence[int] = (2, 3, 4),
     """
     ks = [int(k) for k in ks]
     slack = 0 if include_last else 1
-    chars = spread(df.select(*keep, col)).select(*keep, symbols(F.col(col)).alias("_c"))
+    chars = df.select(*keep, col).select(*keep, symbols(F.col(col)).alias("_c"))
     chars = chars.withColumn("_n", F.size("_c"))
     starts = chars.filter(F.col("_n") >= min(ks) + slack).select(
         *keep, "_c", "_n", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_i"))

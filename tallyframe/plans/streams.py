@@ -48,23 +48,23 @@ def complaint_counts_stream(spark: SparkSession, base_dir: str, min_confidence:
     return agg.read_counts(spark, table, ["airline", "negativereason"], agg.COMPLAINT_COUNTS)
 
 
-def kmer_counts_stream(spark: SparkSession, base_dir: str, run_id: str | None = None,
+def kmer_counts_stream(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (2, 3, 4), run_id: str | None = None,
                        source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Overlapping k-mer counts of lengths 2 to 4."""
+    """Overlapping k-mer counts of lengths ``ks``. A run keeps its lengths."""
     table, ckpt = _folders(spark, "kmer_counts_stream", run_id)
     agg.start_counting(spark, _source(base_dir, "dna_fragments", source), schema=read_table(spark, base_dir, "dna_fragments").schema,
-                       build=agg.kmer_count_stream, table=table, checkpoint=ckpt,
+                       build=lambda s: agg.kmer_count_stream(s, ks), table=table, checkpoint=ckpt,
                        max_files_per_trigger=max_files_per_trigger)
     return agg.read_counts(spark, table, ["kmer"], agg.KMER_COUNTS)
 
 
-def numeronym_counts_stream(spark: SparkSession, base_dir: str, min_count: int = 10, run_id: str | None = None,
-                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def numeronym_counts_stream(spark: SparkSession, base_dir: str, min_count: int = 10, min_length: int = 3,
+                            run_id: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Numeronym counts; the table keeps every numeronym, the view those
     reaching ``min_count``."""
     table, ckpt = _folders(spark, "numeronym_counts_stream", run_id)
     agg.start_counting(spark, _source(base_dir, "book_lines", source), schema=read_table(spark, base_dir, "book_lines").schema,
-                       build=agg.numeronym_count_stream, table=table, checkpoint=ckpt,
+                       build=lambda s: agg.numeronym_count_stream(s, min_length), table=table, checkpoint=ckpt,
                        max_files_per_trigger=max_files_per_trigger)
     counts = agg.read_counts(spark, table, ["numeronym"], agg.NUMERONYM_COUNTS)
     return counts.filter(F.col("count") >= min_count)
@@ -110,32 +110,40 @@ def ward_occupancy_stream(spark: SparkSession, base_dir: str, capacity: int = 20
 
 
 LEDGER_RESULT = "account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint"
-IDLE_RESULT = "account_id bigint, balance bigint"
+IDLE_RESULT = "account_id bigint, since_us bigint, until_us bigint, kind string, balance bigint"
 
 
 def _split_ledger(batch: DataFrame) -> dict[str, DataFrame]:
     return {
-        "outcomes": batch.filter(F.col("kind") == "outcome").drop("kind"),
-        "idle": batch.filter(F.col("kind") == "idle").select("account_id", "balance"),
+        "outcomes": batch.filter(F.col("kind") == "outcome").drop("kind", "since_us", "until_us"),
+        "idle": batch.filter(F.col("kind") != "outcome").select("account_id", "since_us", "until_us", "kind", "balance"),
     }
 
 
 def stock_ledger_stream(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000,
-                        idle: str = "60 seconds", lateness: str = "1 hour", run_id: str | None = None,
+                        idle: str = "60 seconds", run_id: str | None = None,
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Command outcomes of the bounded ledger; idle reports go to the
     ``idle`` part of the result table (see ``read_idle_reports``)."""
     table, ckpt = _folders(spark, "stock_ledger_stream", run_id)
     stream = _stream(spark, base_dir, "stock_commands", source, max_files_per_trigger)
     opening = read_table(spark, base_dir, "opening_stock").select("account_id", "balance")
-    result = seq.bounded_ledger_stream(stream, opening, low, high, idle, lateness)
+    result = seq.bounded_ledger_stream(stream, opening, low, high, idle)
     agg.run_stream(result, table, ckpt, output_mode="append", split=_split_ledger)
     return read_latest(spark, f"{table}/outcomes", ["account_id", "seq"], LEDGER_RESULT)
 
 
-def read_idle_reports(spark: SparkSession, table: str) -> DataFrame:
-    """Idle reports of a ledger stream's result table."""
-    return read_latest(spark, f"{table}/idle", ["account_id"], IDLE_RESULT)
+def read_idle_reports(spark: SparkSession, table: str, idle: str = "60 seconds") -> DataFrame:
+    """Silences in a ledger stream's result table: ``account_id, since, until,
+    balance``. An account's last silence has no end; it counts once the newest
+    command of any account is ``idle`` later."""
+    rows = read_latest(spark, f"{table}/idle", ["account_id", "since_us"], IDLE_RESULT).filter(F.col("kind") == "idle")
+    newest = rows.agg(F.max("since_us").alias("newest"))
+    closed = F.col("until_us") != seq.NO_NUMBER
+    long_open = F.col("newest") - F.col("since_us") >= seq.interval_us(idle)
+    return rows.crossJoin(F.broadcast(newest)).filter(closed | long_open).select(
+        "account_id", F.timestamp_micros("since_us").alias("since"),
+        F.when(closed, F.timestamp_micros("until_us")).alias("until"), "balance")
 
 
 def _merge_stream(spark: SparkSession, source: DataFrame, columns: list[str], table: str, checkpoint: str,

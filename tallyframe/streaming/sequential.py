@@ -26,9 +26,12 @@ KV_OUTPUT = "store_id string, seq bigint, op int, key int, response int"
 KV_STATE = "seqs array<bigint>, rids array<bigint>, ops array<int>, vals array<int>"
 
 LEDGER_OUTPUT = ("kind string, account_id bigint, seq bigint, command_id bigint, accepted boolean, "
-                 "reason string, balance bigint")
+                 "reason string, balance bigint, since_us bigint, until_us bigint")
 LEDGER_STATE = ("opening bigint, seqs array<bigint>, ids array<bigint>, commands array<string>, "
-                "amounts array<bigint>, balances array<bigint>, max_ts_ms bigint, idle_reported boolean")
+                "amounts array<bigint>, balances array<bigint>, ts_us array<bigint>")
+# Stands for "no number" in ledger rows: a null would turn a whole pandas column
+# into floats, which cannot hold every bigint.
+NO_NUMBER = -1
 
 WARD_OUTPUT = ("unit_id bigint, seq bigint, ts timestamp, capacity bigint, occupied bigint, waiting bigint, "
                "served bigint, arrived bigint")
@@ -109,34 +112,35 @@ def kv_responses_stream(requests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ledger
 
-def _ledger_apply_factory(low: int, high: int, idle_ms: int):
-    columns = ["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance"]
+def silences(history: list[tuple], idle_us: int) -> dict[int, tuple[int, int]]:
+    """Times without commands in an account's history, by the event time they
+    begin: when they end, and the balance. The one after the newest command is
+    still open (its end is ``NO_NUMBER``), however short it is so far."""
+    by_time = sorted((row[5], row[0], row[4]) for row in history)
+    ends = [row[0] for row in by_time[1:]] + [None]
+    return {ts: (NO_NUMBER if end is None else end, balance) for (ts, _, balance), end in zip(by_time, ends)
+            if end is None or end - ts >= idle_us}
+
+
+def _ledger_apply_factory(low: int, high: int, idle_us: int):
+    columns = ["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance", "since_us", "until_us"]
 
     def apply(key, batches, state):
         (account_id,) = key
-        if state.hasTimedOut:
-            opening, seqs, ids, cmds, amts, bals, max_ts, _ = state.get
-            balance = bals[-1] if len(bals) else opening
-            state.update((opening, seqs, ids, cmds, amts, bals, max_ts, True))
-            yield pd.DataFrame([("idle", account_id, None, None, None, "idle", int(balance))], columns=columns)
-            return
-        rows = _rows(batches, ["seq", "command_id", "command", "amount", "opening", "ts_ms"])
-        batch_ts = max(r[5] for r in rows)
+        rows = _rows(batches, ["seq", "command_id", "command", "amount", "opening", "ts_us"])
         if state.exists:
-            opening, seqs, ids, cmds, amts, bals, max_ts, idle = state.get
-            history = list(zip(seqs, ids, cmds, amts, bals))
-            max_ts = max(int(max_ts), batch_ts)
+            opening, *fields = state.get
+            history = list(zip(*fields))
         else:
-            opening, max_ts, idle, history = rows[0][4], batch_ts, False, []
-        merged, start = _merge(history, [(r[0], r[1], r[2], r[3], None) for r in rows])
-        state.setTimeoutTimestamp(max_ts + idle_ms)
+            opening, history = rows[0][4], []
+        before = silences(history, idle_us)
+        merged, start = _merge(history, [(r[0], r[1], r[2], r[3], None, r[5]) for r in rows])
         if start is None:
-            state.update((opening, *_columns(history, 5), max_ts, idle))
             return
         balance = merged[start - 1][4] if start > 0 else opening
         out = []
         for pos in range(start, len(merged)):
-            seq, cid, cmd, amount, _ = merged[pos]
+            seq, cid, cmd, amount, _, ts = merged[pos]
             if cmd == "ADD":
                 ok = balance + amount <= high
                 reason = "ok" if ok else "overflow"
@@ -147,39 +151,44 @@ def _ledger_apply_factory(low: int, high: int, idle_ms: int):
                 balance = balance - amount if ok else balance
             else:
                 ok, reason = False, "unknown"
-            merged[pos] = (seq, cid, cmd if isinstance(cmd, str) else None, amount, balance)
-            out.append(("outcome", account_id, seq, cid, ok, reason, balance))
-        state.update((opening, *_columns(merged, 5), max_ts, False))
+            merged[pos] = (seq, cid, cmd if isinstance(cmd, str) else None, amount, balance, ts)
+            out.append(("outcome", account_id, seq, cid, ok, reason, balance, NO_NUMBER, NO_NUMBER))
+        state.update((opening, *_columns(merged, 6)))
+        after = silences(merged, idle_us)
+        for since in before.keys() | after.keys():
+            if before.get(since) != after.get(since):
+                # A silence that a late command ended is withdrawn.
+                until, held = after.get(since, (NO_NUMBER, 0))
+                out.append(("idle" if since in after else "withdrawn", account_id, NO_NUMBER, NO_NUMBER, False, "idle",
+                            held, since, until))
         yield pd.DataFrame(out, columns=columns)
 
     return apply
 
 
 def bounded_ledger_stream(commands: DataFrame, opening: DataFrame, low: int = 1, high: int = 1000,
-                          idle: str = "60 seconds", lateness: str = "1 hour") -> DataFrame:
-    """Ledger outcomes as commands arrive, plus one ``idle`` row with the
-    balance when an account has had no command for ``idle`` of event time.
+                          idle: str = "60 seconds") -> DataFrame:
+    """Ledger outcomes as commands arrive, and the silences of each account.
 
     ``opening`` is a static table joined to the stream (accounts missing
-    from it are ignored). The watermark trails the newest event time by
-    ``lateness``; it must exceed how late a command can arrive, because
-    Spark drops rows behind the watermark, and the idle timer fires once the
-    watermark passes the account's last event time plus ``idle``.
+    from it are ignored). There is no watermark: no command is too late to take
+    its seq place. Silences come from the commands' event times, so they do not
+    depend on how the input is cut into micro-batches; a late command inside a
+    reported silence withdraws or shortens it.
     """
-    idle_ms = _interval_ms(idle)
-    cmds = commands.withWatermark("ts", lateness).join(opening.withColumnRenamed("balance", "opening"), "account_id")
+    cmds = commands.join(opening.withColumnRenamed("balance", "opening"), "account_id")
     cmds = cmds.select("account_id", "seq", "command_id", "command", F.col("amount").cast("bigint").alias("amount"),
-                       F.col("opening").cast("bigint").alias("opening"),
-                       (F.unix_micros("ts") / 1000).cast("bigint").alias("ts_ms"), "ts")
+                       F.col("opening").cast("bigint").alias("opening"), F.unix_micros("ts").alias("ts_us"))
     return cmds.groupBy("account_id").applyInPandasWithState(
-        _ledger_apply_factory(int(low), int(high), idle_ms), LEDGER_OUTPUT, LEDGER_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _ledger_apply_factory(int(low), int(high), interval_us(idle)), LEDGER_OUTPUT, LEDGER_STATE, "append",
+        GroupStateTimeout.NoTimeout)
 
 
-def _interval_ms(text: str) -> int:
+def interval_us(text: str) -> int:
     amount, unit = text.split()
     scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
+    return int(float(amount) * scale[unit.rstrip("s")] * 1000)
+
 
 
 # --------------------------------------------------------------- wards

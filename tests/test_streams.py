@@ -5,6 +5,7 @@ hold requests whose seq is lower than ones already applied."""
 
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -69,15 +70,43 @@ def test_kv_stream_corrects_late_requests(spark, small):
     assert rows_of(got) == sql_rows(small, KV_STREAM_ORACLE)
 
 
-def test_ledger_stream_reports_idle_accounts(spark, small):
-    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
-    run_id = os.path.basename(src)
-    _land(os.path.join(small, "stock_commands.parquet"), src, range(0, 6), order="ts")
-    streams.stock_ledger_stream(spark, small, run_id=run_id, source=src, max_files_per_trigger=1)
-    table = os.path.join(job_folder(spark, "stock_ledger_stream", run_id), "table")
-    idle = rows_of(streams.read_idle_reports(spark, table))
-    assert idle, "accounts with hours between commands must be reported idle"
-    assert all(1 <= balance <= 1000 for _, balance in idle)
+@pytest.mark.parametrize("order", [[5, 4, 3, 2, 1, 0], [2, 5, 0, 3, 1, 4]], ids=["newest first", "shuffled"])
+def test_ledger_stream_keeps_late_commands(spark, small, order):
+    """Files land out of order, hours apart in event time, with a restart between."""
+    path, src = os.path.join(small, "stock_commands.parquet"), tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    for half in (order[:3], order[3:]):
+        for i in half:
+            _land(path, src, range(i, i + 1), order="ts")
+            got = streams.stock_ledger_stream(spark, small, run_id=os.path.basename(src), source=src)
+    assert rows_of(got) == rows_of(ledger.stock_ledger_replay(spark, small))
+
+
+def _ledger_input(spark, folder, rows):
+    """Commands (made up for the test): id, account, seq, minute, command, amount."""
+    spark.createDataFrame([(i, a, s, datetime(2024, 3, 1, m // 60, m % 60), c, n) for i, a, s, m, c, n in rows],
+                          "command_id bigint, account_id bigint, seq bigint, ts timestamp, command string, amount bigint"
+                          ).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_ledger_stream_reports_silences(spark):
+    base = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    spark.createDataFrame([(1, 500), (2, 100)], "account_id bigint, balance bigint").write.parquet(f"{base}/opening_stock.parquet")
+    source = f"{base}/stock_commands.parquet"
+    big = 2 ** 53
+    # Account 1 is silent for three hours inside one batch; account 2 has one command.
+    _ledger_input(spark, source, [(big, 1, 1, 0, "ADD", 10), (big + 1, 1, 2, 180, "ADD", 20), (big + 3, 2, 1, 0, "REMOVE", 5)])
+
+    def run():
+        got = streams.stock_ledger_stream(spark, base, run_id=os.path.basename(base), source=source)
+        table = os.path.join(job_folder(spark, "stock_ledger_stream", os.path.basename(base)), "table")
+        idle = streams.read_idle_reports(spark, table).selectExpr(
+            "account_id", "hour(since) * 60 + minute(since)", "hour(until) * 60 + minute(until)", "balance")
+        return {r["command_id"] for r in got.collect()}, sorted(map(tuple, idle.collect()))
+
+    assert run() == ({big, big + 1, big + 3}, [(1, 0, 180, 510), (2, 0, None, 95)])
+    # A late command splits the silence, and the next one follows hours later.
+    _ledger_input(spark, source, [(7, 1, 3, 60, "REMOVE", 30), (8, 1, 4, 400, "ADD", 1)])
+    assert run()[1] == [(1, 0, 60, 510), (1, 60, 180, 500), (1, 180, 400, 530), (2, 0, None, 95)]
 
 
 @pytest.mark.parametrize("table,upsert,batch", [
