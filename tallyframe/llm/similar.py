@@ -37,7 +37,7 @@ from tallyframe.llm.tasks import by_group, map_batches, split_by_ids, store
 from tallyframe.sources.readers import read_table
 
 #: Bounds of one chunk of a family: sets, and shingles of all its sets.
-CHUNK_SETS, CHUNK_SHINGLES = 500, 1_000_000
+CHUNK_SETS, CHUNK_SHINGLES = 2000, 3_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
