@@ -11,8 +11,10 @@ How it works:
 2. Each set is a list of hashes in ascending order. The lists are indexed by
    *position blocks*: the hash range is cut into more blocks than two linked
    sets can differ in, so linked sets agree in a whole block. Sets with no
-   equal block are skipped without looking at their shingles. A passage that
-   many documents share fills few blocks on its own, so it makes no long lists.
+   equal block are skipped without looking at their shingles. Linked sets even
+   agree in several blocks, so each set leaves out as many of its most frequent
+   ones as it can spare. These are mostly blocks that hold nothing but a
+   passage which many documents share.
 3. Sets that share blocks, directly or through others, form a family. A
    family is compared inside tasks; a large one is dealt into chunks, one task
    for each pair of chunks.
@@ -23,12 +25,13 @@ How it works:
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import textscan
@@ -39,6 +42,12 @@ from tallyframe.sources.readers import read_table
 #: Bounds of one chunk of a family: sets, and shingles of all its sets.
 CHUNK_SETS, CHUNK_SHINGLES = 2000, 3_000_000
 
+#: Low bits of a block key: the bin, and above it the number of blocks the set can spare.
+BIN_BITS, KEY_BITS = 1, 6
+
+#: From this many sets on, keys count as equally frequent.
+FREQUENT = 20_000
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Ascending distinct shingle hashes of each text, and the text of each.
@@ -103,34 +112,40 @@ def _chosen_sets(n: int):
 
 
 def position_blocks(grams: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the position blocks of each set: key and set.
+    """Keys of the position blocks of each set: key, with the low bits of ``KEY_BITS``, and set.
 
     Sizes are binned so that linked sets lie in the same or neighbouring bins;
     a set gets the blocks of its own bin and of the one below, where the
-    partner is the smaller set.
+    partner is the smaller set. In a bin, linked sets differ in at most
+    ``differences`` blocks; a set can spare the rest of its blocks but one.
     """
     share = percent / 100
     level = np.floor(np.log(np.maximum(size, 1)) / -math.log(share) + 1e-9).astype(np.int64)
     keys, sets = [], []
+
+    def add(key: np.ndarray, of: np.ndarray, below: int, spare: np.ndarray | int) -> None:
+        low = below + (np.minimum(spare, (1 << (KEY_BITS - BIN_BITS)) - 1) << BIN_BITS)
+        keys.append((textscan.mix(key) >> np.uint64(KEY_BITS) << np.uint64(KEY_BITS)) + np.asarray(low, np.uint64))
+        sets.append(of)
+
     for below in (0, 1):
         bins = level - below
         largest = (1 / share) ** (bins + 1.0)
         differences = np.floor((1 - share) / (1 + share) * (largest + largest / share) + 1e-6).astype(np.int64)
-        blocks = (differences + 3 + differences // 10).astype(np.uint64)
+        blocks = (differences + 6 + differences // 4).astype(np.uint64)
         block = ((grams >> np.uint64(32)) * blocks[owner]) >> np.uint64(32)
         begin = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1])][:len(grams)])
         if not len(begin):
             continue
         of = owner[begin]
         key = np.add.reduceat(textscan.mix(grams), begin) + textscan.mix(block[begin] + np.uint64(1 << 32))
-        keys.append(textscan.mix(key + textscan.mix(bins[of].astype(np.uint64) + np.uint64(1 << 40))))
-        sets.append(of)
+        filled = np.bincount(of, minlength=len(size))
+        add(key + textscan.mix(bins[of].astype(np.uint64) + np.uint64(1 << 40)), of, below,
+            np.maximum(filled - differences - 1, 0)[of])
         # With more filled blocks than differences, one of them is equal in every
         # linked set. The rare other sets also meet each other under one key.
-        filled = np.bincount(of, minlength=len(size))
         sparse = np.flatnonzero((size > 0) & (filled <= differences))
-        keys.append(textscan.mix(bins[sparse].astype(np.uint64) + np.uint64(1 << 41)))
-        sets.append(sparse)
+        add(bins[sparse].astype(np.uint64) + np.uint64(1 << 41), sparse, below, 0)
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(sets)
@@ -151,6 +166,45 @@ def _index_blocks(n: int, percent: int):
     return run
 
 
+def _run_lengths(values: np.ndarray) -> np.ndarray:
+    """For each value, the length of the run of equal values that it is in."""
+    begin = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+    length = np.diff(np.r_[begin, len(values)])
+    return np.repeat(length, length)
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose key belongs to several sets, with the number of sets up to ``FREQUENT``.
+
+    The input is sorted by key. The rows of the last key are held back until
+    its number of sets is known, or known to be ``FREQUENT``; rows of frequent
+    keys may repeat.
+    """
+    key = content = np.zeros(0, np.int64)
+    frequent = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            key, content = np.r_[key, batch.column(0).to_numpy()], np.r_[content, batch.column(1).to_numpy()]
+        if not len(key):
+            continue
+        block = key >> KEY_BITS
+        last = block[-1] if batch is not None else None
+        some = np.flatnonzero((_run_lengths(block) > 1) | (block == last) | (block == frequent))
+        # Each set once under each key.
+        order = some[np.lexsort((content[some], key[some]))]
+        new = np.r_[True, (key[order][1:] != key[order][:-1]) | (content[order][1:] != content[order][:-1])][:len(order)]
+        order = order[new]
+        key, content, block = key[order], content[order], block[order]
+        sets = np.where(block == frequent, FREQUENT, np.minimum(_run_lengths(block), FREQUENT))
+        held = (block == last) & (sets < FREQUENT)
+        if last is not None:
+            frequent = None if held.any() else last
+        out = ~held & (sets > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(key[out]), pa.array(content[out]), pa.array(sets[out])],
+                                         ["key", "content", "sets"])
+        key, content = key[held], content[held]
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each set to the first one under the same key; the input is sorted by key."""
     last_key = last_first = None
@@ -232,6 +286,21 @@ def _compare(percent: int):
     return run
 
 
+def _needed_keys(index: DataFrame) -> DataFrame:
+    """The keys that several sets have, without the most frequent ones that a set can spare.
+
+    All sets rank keys alike. So of the keys that two linked sets have in
+    common, neither leaves out the rarest.
+    """
+    block = F.shiftright("key", KEY_BITS)
+    shared = map_batches(index.repartition(block).sortWithinPartitions("key"), _shared_keys,
+                         "key long, content long, sets long")
+    in_bin = Window.partitionBy("content", F.col("key").bitwiseAND((1 << BIN_BITS) - 1)).orderBy(F.desc("sets"), block)
+    spare = F.shiftright(F.col("key").bitwiseAND((1 << KEY_BITS) - 1), BIN_BITS)
+    return shared.withColumn("rank", F.dense_rank().over(in_bin)).where(F.col("rank") > spare).select(
+        block.alias("key"), "content")
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                       percent: int = 80, chunk_sets: int = CHUNK_SETS) -> DataFrame:
     """Component and number of links of each document.
@@ -255,7 +324,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     contents = (members.where("size > 0").groupBy("content")
                 .agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     index = map_batches(texts.select("text"), _index_blocks(n, percent), "key long, content long")
-    met = map_batches(index.repartition("key").sortWithinPartitions("key"), _meet, "a long, b long")
+    met = map_batches(_needed_keys(index).repartition("key").sortWithinPartitions("key"), _meet, "a long, b long")
     family = connected_components(met).select(F.col("node").alias("content"), F.col("component").alias("family"))
 
     chosen = contents.join(family, "content")

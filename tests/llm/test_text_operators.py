@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import (benchmarks, credentials, hosts, language_model, mixing, quality, similar, stages, substrings,
@@ -84,6 +86,45 @@ def test_similar_documents(docs, empty, n, percent, chunk):
         assert similar.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_keep_a_common_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 20, 60, 200, 1000] * 20:
+        union = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        # As many differences as the limit allows, dealt to both sets.
+        differ = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+        cut = rng.integers(len(differ) + 1)
+        sets = [np.delete(union, differ[:cut]), np.delete(union, differ[cut:])]
+        owner = np.repeat([0, 1], [len(s) for s in sets])
+        key, of = similar.position_blocks(np.concatenate(sets), owner, np.array([len(s) for s in sets]), percent)
+        # The worst order: keys that both sets have are the most frequent.
+        block, below = key >> np.uint64(6), key & np.uint64(1)
+        common = np.isin(block, block[of == 0]) & np.isin(block, block[of == 1])
+        kept = []
+        for i in (0, 1):
+            kept.append(set())
+            for b in (0, 1):
+                mine = np.flatnonzero((of == i) & (below == b))
+                mine = mine[np.lexsort((block[mine], ~common[mine]))]
+                kept[i].update(block[j] for rank, j in enumerate(mine) if rank >= int(key[j] & np.uint64(63)) >> 1)
+        assert kept[0] & kept[1]
+
+
+@pytest.mark.parametrize("frequent", [5, 30, 1000])
+def test_keys_of_several_sets(monkeypatch, frequent):
+    monkeypatch.setattr(similar, "FREQUENT", frequent)
+    rng = np.random.default_rng(1)
+    key, content = np.sort(rng.integers(-40, 40, 3000) << similar.KEY_BITS), rng.integers(0, 60, 3000)
+    sets = {k: set(content[key == k].tolist()) for k in key.tolist()}
+    want = {(k, c, min(len(v), frequent)) for k, v in sets.items() if len(v) > 1 for c in v}
+    for rows in (1, 7, 100, 5000):
+        batches = pa.Table.from_arrays([pa.array(key), pa.array(content)], ["key", "content"]).to_batches(rows)
+        got = [tuple(r.values()) for b in similar._shared_keys(iter(batches)) for r in b.to_pylist()]
+        assert set(got) == want
+        # Only rows of frequent keys may repeat, as they aren't held back.
+        assert len([r for r in got if r[2] < frequent]) == len([r for r in want if r[2] < frequent])
+
+
 def test_benchmark_passages(spark, docs, empty):
     t = texts()
     items = {10: " ".join(t[1].split()[20:45]), 9: "ONE two", 7: None, 8: "!?"}
