@@ -99,28 +99,31 @@ def find_patterns(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, candidates = [], []
-        for text in batch.column(1):
-            text = text.as_py() or ""
-            found = find_patterns(text)
-            spans.append([{"start": a, "end": b, "kind": k} for a, b, k in found])
-            others = []
-            for m in CANDIDATE.finditer(text):
-                if not any(c.isdigit() for c in m[0]) or any(a < m.end() and m.start() < b for a, b, _ in found):
-                    continue
-                encoding, places = infer_encoding(m[0])
-                p = randomness(places, len(ALPHABETS[encoding]))
-                others.append({"start": m.start(), "end": m.end(), "encoding": encoding,
-                               "length": min(LONGEST, len(places) // 8 * 8), "step": min(STEPS - 1, int(p * STEPS))})
-            candidates.append(others)
-        schema = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-        other = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("encoding", pa.string()),
-                           ("length", pa.int32()), ("step", pa.int32())])
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:1], pa.array(spans, pa.list_(schema)), pa.array(candidates, pa.list_(other)),
-             *batch.columns[2:]], ["row", "spans", "candidates", *batch.schema.names[2:]])
+def _scan(keep_text: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, candidates = [], []
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                found = find_patterns(text)
+                spans.append([{"start": a, "end": b, "kind": k} for a, b, k in found])
+                others = []
+                for m in CANDIDATE.finditer(text):
+                    if not any(c.isdigit() for c in m[0]) or any(a < m.end() and m.start() < b for a, b, _ in found):
+                        continue
+                    encoding, places = infer_encoding(m[0])
+                    p = randomness(places, len(ALPHABETS[encoding]))
+                    others.append({"start": m.start(), "end": m.end(), "encoding": encoding,
+                                   "length": min(LONGEST, len(places) // 8 * 8), "step": min(STEPS - 1, int(p * STEPS))})
+                candidates.append(others)
+            schema = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+            other = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("encoding", pa.string()),
+                               ("length", pa.int32()), ("step", pa.int32())])
+            kept = batch.select(["row", "text"] if keep_text else ["row"])
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(spans, pa.list_(schema)), pa.array(candidates, pa.list_(other))],
+                [*kept.schema.names, "spans", "candidates"])
+    return run
 
 
 def cutoffs(counts: dict[int, int], false_share: float) -> int | None:
@@ -138,9 +141,11 @@ def cutoffs(counts: dict[int, int], false_share: float) -> int | None:
 
 
 def find_credentials(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     false_share: float = 0.05) -> DataFrame:
+                     false_share: float = 0.05, keep_text: bool = False) -> DataFrame:
     """Spans of credentials in each text: ``id`` and ``spans`` (start, end, kind).
 
+    With ``keep_text`` the column ``text`` stands between them.
+
     Positions count characters; the end is exclusive. Spans are ordered by
     start, then by kind as in ``KINDS``; only spans of different patterns can
     overlap. A null text has none. Every row is judged by itself, so repeated
@@ -149,8 +154,9 @@ def find_credentials(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = documents.select(F.col(id_col).alias("row"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["row"].dataType.simpleString()
-    scanned = store(map_batches(texts, _scan, f"row {kind}, spans {SPANS}, candidates {CANDIDATES}"), "credentials")
-    return scanned.select(F.col("row").alias("id"), _with_random(scanned, false_share).alias("spans"))
+    kept = f"row {kind}" + ", text string" * keep_text
+    scanned = store(map_batches(texts, _scan(keep_text), f"{kept}, spans {SPANS}, candidates {CANDIDATES}"), "credentials")
+    return scanned.select(F.col("row").alias("id"), *["text"] * keep_text, _with_random(scanned, false_share).alias("spans"))
 
 
 def _with_random(scanned: DataFrame, false_share: float) -> Column:

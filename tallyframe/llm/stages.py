@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.benchmarks import find_benchmark_passages
@@ -23,14 +23,20 @@ from tallyframe.sources.readers import read_table
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """``row``, which carries all columns through an operator as if it were an id, and ``text``."""
-    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    """``text``, and ``row``, which carries all other columns through an operator as if it were an id."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` from an operator's ``id`` and ``text``."""
+    return [F.col("text") if c == "text" else F.col(f"id.`{c}`").alias(c) for c in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that score below 0.5, by a grammar learned from the labelled ones among them."""
     grammar = fit_grammar(labelled_sample(docs, read_table(spark, base_dir, "labels")))
-    return score_toxicity(_with_row(docs), grammar, "row").where("score < 0.5").select("id.*")
+    scored = score_toxicity(_with_row(docs), grammar, "row", keep_text=True)
+    return scored.where("score < 0.5").select(*_columns(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     found = find_benchmark_passages(_with_row(docs), read_table(spark, base_dir, "benchmark"), "row")
-    return found.where("n_hit = 0").select("id.*")
+    return found.where("n_hit = 0").select(*_columns(docs))
 
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +69,10 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with credentials in the text replaced by a mark; ``n_chars`` follows the text."""
-    found = find_credentials(_with_row(docs), "row").select("id", "id.text", "spans")
+    found = find_credentials(_with_row(docs), "row", keep_text=True)
     clean = map_batches(found, _redact, f"id {found.schema['id'].dataType.simpleString()}, text string")
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return clean.select(*(changed.get(c, F.col(f"id.`{c}`")).alias(c) for c in docs.columns))
+    kept = clean.select(*_columns(docs))
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
             "none": min(0.4, (rest["toxic"] + 0.5) / (rest["n"] + 5) if rest else 0.1)}
 
 
-def _score(grammar: Broadcast):
+def _score(grammar: Broadcast, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = grammar.value
         hashes, symbols = _stem_hashes(model["stems"]), word_symbols()
@@ -197,19 +197,24 @@ def _score(grammar: Broadcast):
                 for pattern, weight in matched_clauses(batch.column(1)[i].as_py(), model["stems"], symbols):
                     clean *= 1 - min(0.999, weight * model["patterns"][pattern])
                 scores[i] = max(scores[i], 1 - clean)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
+            kept = batch.select(["id", "text"] if keep_text else ["id"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores)], [*kept.schema.names, "score"])
     return run
 
 
-def score_toxicity(documents: DataFrame, grammar: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(documents: DataFrame, grammar: dict, id_col: str = "doc_id", text_col: str = "text",
+                   keep_text: bool = False) -> DataFrame:
     """``id`` and ``score`` (0 to 1) of each row; from 0.5 on a text counts as toxic.
 
+    With ``keep_text`` the column ``text`` stands between them.
+
     A null or empty text has the score of texts without any match, which is
     below 0.5. Each row is scored by its text alone, so repeated rows agree.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     held = documents.sparkSession.sparkContext.broadcast(grammar)
-    return map_batches(texts, _score(held), f"id {texts.schema['id'].dataType.simpleString()}, score double")
+    kept = f"id {texts.schema['id'].dataType.simpleString()}" + ", text string" * keep_text
+    return map_batches(texts, _score(held, keep_text), f"{kept}, score double")
 
 
 def is_held_out(id_col: str = "doc_id"):
