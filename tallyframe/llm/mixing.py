@@ -138,18 +138,26 @@ def plan_mix(documents: DataFrame, id_col: str = "doc_id", source_col: str = "so
 
 
 def mix_texts(documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-              **settings) -> DataFrame:
+              block_words: int = 128, **settings) -> DataFrame:
     """The mix itself: ``shard, slot, source, ids, text``, one row for each slot.
 
     ``text`` has the words of the block, joined by spaces, and ``ids`` the
     documents they come from, in order. See :func:`plan_mix` for the rest.
     """
-    placed, slots = plan_mix(documents, id_col, source_col, text_col, texts=True, **settings)
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    cut = placed.where("size > 0").select("id", "source", "number", "begin", "pieces", words.alias("all")).select(
-        "id", "source", "number", F.transform("pieces", lambda p: F.struct(
-            p["block"].alias("block"), (F.col("begin") + p["start"]).alias("at"), F.array_join(
-                F.slice("all", (p["start"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text"))).alias("pieces"))
+    placed, slots = plan_mix(documents, id_col, source_col, text_col, block_words, texts=True, **settings)
+    # Filler words before the text stand for the words that earlier documents put
+    # in its first block, so one pass over the text cuts it where the blocks end.
+    filler = F.pmod("begin", F.lit(block_words)).cast("int")
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    cuts = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), filler), words),
+                                F.lit(rf"[^ ]++(?: [^ ]++){{0,{block_words - 1}}}+"), F.lit(0))
+
+    def piece(text: Column, nth: Column) -> Column:
+        block = F.floor(F.col("begin") / block_words) + nth
+        return F.struct(block.alias("block"), F.greatest("begin", block * block_words).alias("at"),
+                        F.when(nth == 0, F.substring(text, filler * 2 + 1, F.length(text))).otherwise(text).alias("text"))
+
+    cut = placed.where("size > 0").select("id", "source", "number", F.transform(cuts, piece).alias("pieces"))
     blocks = cut.select("id", "source", "number", F.inline("pieces")).groupBy("number", "block").agg(
         F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("at", "id", "text"))).alias("pieces"))
     return slots.join(blocks, ["number", "block"]).select(

@@ -182,8 +182,12 @@ def test_language_model(docs, empty):
 def test_source_mix(docs, empty):
     placed, slots = mixing.plan_mix(docs, block_words=16)
     used = {(r["number"], r["block"]): r["count"] for r in slots.groupBy("number", "block").count().collect()}
-    taken, target = Counter(), {}
+    taken, target, blocks = Counter(), {}, {}
     for r in placed.collect():
+        words = (texts()[r["id"]] or "").split()
+        for p in r["pieces"] or []:
+            blocks.setdefault((r["number"], p["block"]), []).append(
+                (r["begin"] + p["start"], words[p["start"]:p["start"] + p["words"]]))
         own = sum(p["words"] * used.get((r["number"], p["block"]), 0) for p in r["pieces"] or [])
         assert own <= 3 * r["size"] and sum(p["words"] for p in r["pieces"] or []) == r["size"]
         taken[r["source"]] += own
@@ -192,6 +196,11 @@ def test_source_mix(docs, empty):
     assert sum(target.values()) == pytest.approx(sum(len((t or "").split()) for t in texts().values()))
     mixed = mixing.mix_texts(docs, block_words=16).collect()
     assert sum(len(r["text"].split()) for r in mixed) == sum(taken.values())
+    cut = {key: " ".join(w for _, part in sorted(parts) for w in part) for key, parts in blocks.items()}
+    expected = Counter()
+    for key, times in used.items():
+        expected[cut[key]] += times
+    assert Counter(r["text"] for r in mixed) == expected
     assert mixing.mix_texts(empty).count() == 0
 
 
