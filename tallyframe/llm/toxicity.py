@@ -89,12 +89,22 @@ def _stem_hashes(stems) -> dict[int, np.ndarray]:
     return out
 
 
+def _lowered(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a piece in lower case, as :func:`matched_clauses` reads them."""
+    texts = [data[a:b].tobytes().decode("utf-8", "replace").lower().encode() for a, b in zip(offsets[:-1], offsets[1:])]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+
+
 def _texts_with(column: pa.Array, hashes: dict[int, np.ndarray]) -> np.ndarray:
-    """Which texts have a word that starts with a stem, or may hold a threat."""
+    """Which texts may have a word that starts with a stem: all that do, and a few others."""
     out = np.zeros(len(column), bool)
     for row, data, offsets in textscan.pieces(column):
-        data = textscan.lower(data)
-        starts, ends, first = textscan.words(data, offsets, textscan.LETTERS)
+        data, offsets = _lowered(data, offsets)
+        runs, stops, _ = textscan.words(data, offsets, textscan.LETTERS)
+        # A non-ASCII character can be a quotation mark or a dash, so a word may start after each.
+        inner = np.flatnonzero((data[:-1] >= 0x80) & textscan.LETTERS[data[1:]] & (data[1:] & 0xC0 != 0x80)) + 1
+        starts = np.union1d(runs, inner)
+        ends = stops[np.searchsorted(runs, starts, "right") - 1]
         sums = textscan.prefix_sums(data)
         hit = np.zeros(len(starts), bool)
         for n, known in hashes.items():
@@ -103,13 +113,7 @@ def _texts_with(column: pa.Array, hashes: dict[int, np.ndarray]) -> np.ndarray:
             at = np.searchsorted(known, found)
             at[at == len(known)] = 0
             hit[long[known[at] == found]] = True
-        out[row + np.searchsorted(first, np.flatnonzero(hit), "right") - 1] = True
-        raw = data.tobytes()
-        for threat in THREATS:
-            at = raw.find(threat.encode())
-            while at >= 0:
-                out[row + np.searchsorted(offsets, at, "right") - 1] = True
-                at = raw.find(threat.encode(), at + 1)
+        out[row + np.searchsorted(offsets, starts[hit], "right") - 1] = True
     return out
 
 
@@ -189,7 +193,9 @@ def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
 def _score(grammar: Broadcast, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = grammar.value
-        hashes, symbols = _stem_hashes(model["stems"]), word_symbols()
+        # A threat can have any space or comma inside, so its first word counts.
+        hashes = _stem_hashes({*model["stems"], *(t.split()[0].encode() for t in THREATS)})
+        symbols = word_symbols()
         for batch in batches:
             scores = np.full(batch.num_rows, model["none"])
             for i in np.flatnonzero(_texts_with(batch.column(1), hashes)).tolist():

@@ -246,6 +246,27 @@ def test_toxicity(spark):
     assert score[1] >= 0.5 > max(score[2], score[3], score[4]) and all(0 <= s <= 1 for s in score.values())
 
 
+def test_toxicity_reads_words_after_any_sign(spark):
+    # Made-up insults and threats.
+    offences = ["¡idiota!", "“moron”", "«idiot»", "so—stupid", "I will kill  you", "kill, you", "kill-you", "ÉTRONX"]
+    grammar = {"stems": {s.encode(): 0.9 for s in ("idiot", "moron", "stupid", "étron")},
+               "patterns": dict.fromkeys(toxicity.PATTERNS, 0.9), "none": 0.1}
+    rows = [*enumerate(offences), (20, "“good” — évident"), (21, "kill. you")]
+    score = {r["id"]: r["score"] for r in toxicity.score_toxicity(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), grammar).collect()}
+    assert sorted(i for i, s in score.items() if s >= 0.5) == [*range(len(offences))] and score[20] == score[21] == 0.1
+
+
+def test_toxicity_passes_over_no_match():
+    rng = random.Random(3)
+    parts = ["idiot", "IDIOT", "étron", "ÉTRON", "ΣΑΣΣ", "kill", "you", "İdiot", "a", "7", "_", " ", ",", ".", "“", "—", "é", "日", "\u0301", "ß"]
+    column = pa.array(["".join(rng.choice(parts) for _ in range(rng.randrange(6))) for _ in range(20_000)] + [None])
+    stems = {s.encode(): 0.9 for s in ("idiot", "étron", "σασς")}
+    read = toxicity._texts_with(column, toxicity._stem_hashes({*stems, b"kill"}))
+    match = np.array([bool(toxicity.matched_clauses(t or "", stems, {})) for t in column.to_pylist()])
+    assert match.any() and not (match & ~read).any() and not read.all()
+
+
 def test_warc_derivatives(spark):
     body = b"<html><head><title>A &amp; B</title></head><!-- x --><p>One<br>two</p><script>no()</script></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
