@@ -40,6 +40,8 @@ WORD_OR_STOP = re.compile(r"[^\W_]+|[.!?;\n]")
 STEM_BYTES = range(4, 9)
 #: Labelled documents that the grammar is fitted on, at most.
 SAMPLE = 20_000
+#: Labelled texts that agree in so many of their smallest five-word hashes count as copies.
+SMALLEST = 3
 
 #: Arcs of the composed transducer: state and symbol to state. A state is the
 #: set of context symbols read in this clause; an offence ends in a pattern.
@@ -118,15 +120,19 @@ def _texts_with(column: pa.Array, hashes: dict[int, np.ndarray]) -> np.ndarray:
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the smallest five-word hash of each text, which copies mostly share."""
+    """Adds a hash of each text's smallest five-word hashes, which copies mostly share.
+
+    A text of under five words is hashed whole.
+    """
     for batch in batches:
         for row, data, offsets in textscan.pieces(batch.column(0)):
             starts, ends, first = textscan.words(data, offsets, textscan.LETTERS)
-            grams = textscan.window_hashes(textscan.span_hashes(textscan.prefix_sums(data), starts, ends), 5)
-            least = [int(grams[a:max(a, b - 4)].min(initial=np.iinfo(np.uint64).max) >> np.uint64(1))
-                     for a, b in zip(first[:-1], first[1:])]
+            tokens = textscan.span_hashes(textscan.prefix_sums(data), starts, ends)
+            grams = textscan.window_hashes(tokens, 5)
+            least = [np.unique(grams[a:b - 4])[:SMALLEST] if b - a >= 5 else tokens[a:b] for a, b in zip(first[:-1], first[1:])]
+            family = [int(textscan.window_hashes(h, len(h))[0] >> np.uint64(1)) for h in least]
             part = batch.slice(row, len(least))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least, pa.int64())], ["text", "toxic", "family"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(family, pa.int64())], ["text", "toxic", "family"])
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -267,6 +267,24 @@ def test_toxicity_passes_over_no_match():
     assert match.any() and not (match & ~read).any() and not read.all()
 
 
+def test_toxicity_learns_from_short_texts(spark):
+    # Made-up messages of under five words, and longer ones that share a passage.
+    short = [(f"hi zorgle{i}" if i % 4 == 0 else f"hi friend{i}", int(i % 4 == 0)) for i in range(400)]
+    shared = " ".join(f"word{i}" for i in range(12))
+    long = [(f"{shared} " + " ".join(f"{'blarg' if i % 4 == 0 else 'kind'}{i}x{k}" for k in range(12)), int(i % 4 == 0))
+            for i in range(400)]
+    for rows in (short, long):
+        grammar = toxicity.fit_grammar(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id bigint, text string, toxic int"))
+        assert {b"zorg", b"blar"} & grammar["stems"].keys()
+
+
+def test_toxicity_merges_copies():
+    text = " ".join(f"w{i}" for i in range(50))
+    batch = pa.RecordBatch.from_arrays([pa.array([text, text, "one two", "one two", "one three", "", None]), pa.array([1] * 7)], ["text", "toxic"])
+    family = next(toxicity._families(iter([batch]))).column(2).to_pylist()
+    assert [family.index(f) for f in family] == [0, 0, 2, 2, 4, 5, 5]
+
+
 def test_warc_derivatives(spark):
     body = b"<html><head><title>A &amp; B</title></head><!-- x --><p>One<br>two</p><script>no()</script></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
