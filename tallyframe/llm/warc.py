@@ -28,7 +28,8 @@ from tallyframe.llm.tasks import map_batches
 
 Headers = list[tuple[str, str]]
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: A head has no text outside these elements. It isn't matched whole, as its end tag can be left out.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|footer|header|blockquote|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)

@@ -300,6 +300,16 @@ def test_warc_derivatives(spark):
     assert new == b"One\ntwo" and text["record_id"].encode() in bytes(meta["record"])
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><body><p>Whole article text</p>",
+    "<head><meta charset=utf-8><style>p {}</style><title>T</title><p>Whole article text",
+    "<title>T</title>Whole article text",
+    "<html><head><title>T</title><script>no()</script></head><body>Whole article text</body></html>",
+])
+def test_visible_text_of_pages_with_any_head(page):
+    assert warc.visible_text(page) == "Whole article text"
+
+
 def test_near_copy_stage_keeps_one_row(spark, docs):
     kept = stages.drop_near_copies(spark, docs.union(docs), "")
     assert kept.columns == docs.columns
