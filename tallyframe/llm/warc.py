@@ -18,6 +18,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|na
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+#: The size line of a chunk, and the end of the chunk before.
+CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def split_headers(data: bytes) -> tuple[str, Headers, bytes]:
@@ -51,6 +54,56 @@ def field(headers: Headers, name: str) -> str | None:
     return next((v for n, v in headers if n.lower() == name.lower()), None)
 
 
+def join_chunks(data: bytes) -> bytes:
+    """The body of a chunked message; from where it is not chunked, it stays as it is."""
+    out, at = [], 0
+    while line := CHUNK.match(data, at):
+        at = line.end() + int(line[1], 16)
+        if at == line.end():
+            return b"".join(out)
+        out.append(data[line.end():at])
+    return b"".join([*out, data[at:]])
+
+
+def _expanded(data: bytes, coding: str) -> Iterator[bytes]:
+    """Small pieces of the expanded data, so that little is lost before an error."""
+    if coding in ("br", "zstd"):
+        source = pa.CompressedInputStream(pa.BufferReader(data), "brotli" if coding == "br" else coding)
+        yield from iter(lambda: source.read(256), b"")
+        return
+    # Some servers send deflated data without the header that it should have.
+    bare = coding == "deflate" and data[:1] and data[0] & 15 != 8 and data[:2] != b"\x1f\x8b"
+    while data:
+        stream = zlib.decompressobj(-15 if bare else 47)
+        while data and not stream.eof:
+            yield stream.decompress(data, 4096)
+            data = stream.unconsumed_tail
+        yield stream.flush()
+        data = stream.unused_data
+
+
+def decoded_body(headers: Headers, body: bytes) -> bytes:
+    """An HTTP body without its transfer and content codings.
+
+    A damaged body is expanded up to the damage. One that is not coded as its
+    headers say, or by a coding other than gzip, deflate, br and zstd, stays.
+    """
+    codings = [c.strip().lower() for name in ("content-encoding", "transfer-encoding")
+               for n, v in headers if n.lower() == name for c in v.split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            body = join_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate", "br", "zstd"):
+            out = []
+            try:
+                for piece in _expanded(body, coding):
+                    out.append(piece)
+            except (OSError, zlib.error):
+                out = out if any(out) else [body]
+            body = b"".join(out)
+    return body
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -77,13 +130,14 @@ def derive_records(record: bytes) -> list[dict]:
     length = field(source, "Content-Length") or ""
     block = rest[:int(length)] if length.isdigit() else rest
     status, http, body = split_headers(block)
-    kind = field(http, "Content-Type") or "text/html"
+    kind = (field(http, "Content-Type") or "text/html").lower()
     payload = field(source, "WARC-Payload-Digest") or digest(body)
     charset = CHARSET.search(kind)
+    content = decoded_body(http, body)
     try:
-        text = body.decode(charset[1] if charset else "utf-8", "replace")
+        text = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        text = body.decode("utf-8", "replace")
+        text = content.decode("utf-8", "replace")
     title = TITLE.search(text) if "html" in kind else None
     plain = visible_text(text) if "html" in kind else text if kind.startswith("text/") else ""
 

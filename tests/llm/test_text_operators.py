@@ -3,9 +3,11 @@
 The texts, credentials and insults below are invented for these tests.
 """
 
+import gzip
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -310,6 +312,46 @@ def test_visible_text_of_pages_with_any_head(page):
     assert warc.visible_text(page) == "Whole article text"
 
 
+def _chunked(data, size=100):
+    parts = [data[i:i + size] for i in range(0, len(data), size)]
+    return b"".join(b"%x;x=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+PAGE = "<p>Größe " + " ".join(f"word{i * i}" for i in range(3000))
+RAW = PAGE.encode()
+
+
+@pytest.mark.parametrize("fields,body", [
+    ("", RAW),
+    ("Content-Encoding: gzip", gzip.compress(RAW)),
+    ("Content-Encoding: GZIP", gzip.compress(RAW[:500]) + gzip.compress(RAW[500:])),
+    ("Content-Encoding: deflate", zlib.compress(RAW)),
+    ("Content-Encoding: deflate", zlib.compress(RAW, wbits=-15)),
+    ("Content-Encoding: br", pa.compress(RAW, "brotli", asbytes=True)),
+    ("Content-Encoding: zstd", pa.compress(RAW, "zstd", asbytes=True)),
+    ("Transfer-Encoding: chunked", _chunked(RAW)),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", _chunked(gzip.compress(RAW))),
+    # Already decoded, though the headers still name the codings.
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", RAW),
+    ("Content-Encoding: deflate", RAW),
+    ("Content-Encoding: br", RAW),
+])
+def test_conversion_of_coded_responses(fields, body):
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: TEXT/HTML; Charset=UTF-8\r\n{fields}".strip().encode() + b"\r\n\r\n" + body
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    meta, text = warc.derive_records(record)
+    assert warc.split_headers(text["record"])[2].strip().decode() == PAGE[3:]
+    assert meta["source_digest"] == warc.digest(body)
+
+
+def test_damaged_body_is_read_up_to_the_damage():
+    body = gzip.compress(RAW)
+    for part in (body[:-2000], body[:-2000] + b"\xff" * 2000):
+        got = warc.decoded_body([("Content-Encoding", "gzip")], part)
+        assert len(got) > len(RAW) // 2 and got[:len(RAW) // 2] == RAW[:len(RAW) // 2]
+    assert warc.decoded_body([("Content-Encoding", "gzip")], gzip.compress(b"")) == b""
+
+
 def test_near_copy_stage_keeps_one_row(spark, docs):
     kept = stages.drop_near_copies(spark, docs.union(docs), "")
     assert kept.columns == docs.columns
