@@ -5,7 +5,8 @@ Three patterns find credentials by their form: an assignment to a name such as
 strings are judged by how random they look:
 
 1. The encoding is inferred from the characters: hexadecimal, base32, or
-   base64 in either of its alphabets.
+   base64 in either of its alphabets. Strings without digits have encodings of
+   their own, with the same alphabets less the digits, as most are long words.
 2. Three tests compare the string with uniform random characters of that
    encoding: a chi-squared test of the alphabet, a test of the number of runs
    above and below the middle of the alphabet, and a test of the correlation of
@@ -35,7 +36,7 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 #: The longest run is found first, so this equals all runs of 24 characters or more.
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-#: Other strings worth testing: long, and with at least one digit.
+#: Other strings worth testing.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 ALPHABETS = {
@@ -43,6 +44,7 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+ALPHABETS |= {f"{name} letters": "".join(c for c in alphabet if not c.isdigit()) for name, alphabet in ALPHABETS.items()}
 #: P-values are counted in this many steps; cutoffs are steps.
 STEPS = 50
 #: Strings of this length and more share one class of lengths.
@@ -58,6 +60,7 @@ def infer_encoding(text: str) -> tuple[str, np.ndarray]:
     lowered = text.lower() if text.upper() == text else text
     for name, raw in (("hex", lowered), ("base32", text), ("base64", text.replace("-", "+").replace("_", "/"))):
         if not set(raw) - set(ALPHABETS[name]):
+            name += "" if any(c.isdigit() for c in raw) else " letters"
             return name, np.array([ALPHABETS[name].index(c) for c in raw])
     raise ValueError("not a candidate")
 
@@ -66,9 +69,11 @@ def randomness(places: np.ndarray, size: int) -> float:
     """Combined p-value of the three tests: near 0 for text, uniform for random strings."""
     from math import erfc, exp, log, sqrt
 
-    n, bins = len(places), 8
+    n, bins = len(places), min(8, size)
     counts = np.bincount(places * bins // size, minlength=bins)
-    chi = float(((counts - n / bins) ** 2).sum() * bins / n)
+    # Bins differ in size if the alphabet can't be dealt evenly.
+    expected = np.bincount(np.arange(size) * bins // size) * n / size
+    chi = float(((counts - expected) ** 2 / expected).sum())
     # Wilson-Hilferty: the cube root of a chi-squared value is nearly normal.
     spread = 2 / (9 * (bins - 1))
     p_chi = erfc(((chi / (bins - 1)) ** (1 / 3) - 1 + spread) / sqrt(spread) / sqrt(2)) / 2
@@ -109,7 +114,7 @@ def _scan(keep_text: bool):
                 spans.append([{"start": a, "end": b, "kind": k} for a, b, k in found])
                 others = []
                 for m in CANDIDATE.finditer(text):
-                    if not any(c.isdigit() for c in m[0]) or any(a < m.end() and m.start() < b for a, b, _ in found):
+                    if any(a < m.end() and m.start() < b for a, b, _ in found):
                         continue
                     encoding, places = infer_encoding(m[0])
                     p = randomness(places, len(ALPHABETS[encoding]))
@@ -150,7 +155,8 @@ def find_credentials(documents: DataFrame, id_col: str = "doc_id", text_col: str
     start, then by kind as in ``KINDS``; only spans of different patterns can
     overlap. A null text has none. Every row is judged by itself, so repeated
     ids and rows each give a row. ``false_share`` bounds the expected share of
-    ordinary strings among those found by the randomness tests alone.
+    ordinary strings among those found by the randomness tests alone. It does
+    not hold for words of 20 and more capitals, which can look random.
     """
     texts = documents.select(F.col(id_col).alias("row"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["row"].dataType.simpleString()

@@ -166,6 +166,20 @@ def test_credentials(spark):
     assert credentials.redact("ab secret=123456 c", [{"start": 3, "end": 16}, {"start": 10, "end": 16}]) == "ab [credential] c"
 
 
+def test_credentials_without_digits(spark):
+    # Made-up keys, some of letters only, among long words of the same lengths.
+    rng = random.Random(7)
+    letters = credentials.ALPHABETS["base64"].translate(str.maketrans("", "", "0123456789"))
+    key = lambda alphabet: "".join(rng.choice(alphabet) for _ in range(40))
+    word = lambda: "".join(rng.choice(["keit", "lich", "ver", "schaft", "ungen"]) for _ in range(12))[:40]
+    # With few keys, chance moves the cutoff a lot.
+    rows = [key(letters) for _ in range(500)] + [key(letters + "0123456789") + "7" for _ in range(500)]
+    rows += [word() for _ in range(600)]
+    found = {r["id"] for r in credentials.find_credentials(
+        spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(rows)], "doc_id bigint, text string")).collect() if r["spans"]}
+    assert len(found & {*range(500)}) >= 450 and len(found & {*range(500, 1000)}) >= 450 and max(found) < 1000
+
+
 def test_language_model(docs, empty):
     train = docs.where("doc_id % 2 = 0")
     tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [""] for i, t in texts().items()}
