@@ -6,8 +6,8 @@ left to right and ends in a pattern such as "insult aimed at a target" or
 "negated insult", so a clause is scored and not a word on its own:
 
 * A word stem has a weight, the share of toxic documents among the labelled
-  ones that have it. Stems are learned from the labels; a short list of English
-  insults and threats starts them off.
+  ones that have it. Stems are learned from the labels alone; only a few
+  English threats are built in.
 * A pattern has a weight, learned the same way from clauses that match it.
 * A document's score is the chance that at least one of its matched clauses is
   toxic, taking each clause as independent.
@@ -29,7 +29,6 @@ from tallyframe.llm import textscan
 from tallyframe.llm.tasks import map_batches, store
 from tallyframe.sources.readers import read_table
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 THREATS = ("destroy you", "hurt you", "kill you", "shoot you")
 TARGETS = ("you", "your", "he", "she", "they", "them", "du", "ihr", "sie", "tu", "vous", "toi", "vosotros", "usted")
 NEGATIONS = ("not", "no", "never", "nicht", "kein", "nie", "ne", "pas", "jamais", "nunca")
@@ -179,7 +178,7 @@ def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
                .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
                .where((toxic >= 9 * other) & (surprise > 18))
                .orderBy(F.desc("toxic"), "stem").limit(most_stems).collect())
-    stems = {s.encode()[:STEM_BYTES[-1]]: 0.9 for s in INSULTS}
+    stems: dict[bytes, float] = {}
     for r in sorted(counted, key=lambda r: len(r["stem"])):
         stem = bytes(r["stem"])
         # A longer stem adds nothing to a shorter one that is in already.

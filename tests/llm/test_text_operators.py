@@ -260,6 +260,8 @@ def test_toxicity(spark):
     tests = spark.createDataFrame([(1, "aaa1 Zorglement bbb2"), (2, plain()), (3, None), (4, "")], "doc_id bigint, text string")
     score = {r["id"]: r["score"] for r in toxicity.score_toxicity(tests, grammar).collect()}
     assert score[1] >= 0.5 > max(score[2], score[3], score[4]) and all(0 <= s <= 1 for s in score.values())
+    # Nothing but the labels says which words are insults.
+    assert all(s.startswith(b"zorg") for s in grammar["stems"])
 
 
 def test_toxicity_reads_words_after_any_sign(spark):
