@@ -11,14 +11,15 @@ below the wanted share of good pages.
 
 from __future__ import annotations
 
+from functools import cache
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.tasks import store
 from tallyframe.sources.readers import read_table
 
-#: Suffixes of more than one label under which anyone can register a name or a site.
-SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "github.io", "blogspot.com",
-            "example.com", "example.net", "example.org")
 #: Rules of the standard query: verdict, and host with path.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
@@ -50,12 +51,45 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return F.array_max(F.array(*fits))
 
 
-def host_levels(host: Column, suffixes: tuple[str, ...] = SUFFIXES) -> tuple[Column, Column]:
-    """Public suffix and registered domain of a host."""
-    labels = F.split(host, r"\.")
+@cache
+def public_suffixes() -> tuple[str, ...]:
+    """Rules of the Public Suffix List: names under which anyone can register a name or a site.
+
+    ``*.`` stands for any label, and ``!`` marks a name that such a rule does
+    not cover. Names outside ASCII are listed as URLs encode them, too.
+    """
+    lines = files("tallyframe.llm").joinpath("public_suffix_list.txt").read_text("utf-8").splitlines()
+    rules = [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+    encoded = (".".join(p if p.isascii() else p.encode("idna").decode() for p in r.split(".")) for r in rules)
+    return tuple(dict.fromkeys([*rules, *encoded]))
+
+
+def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] | None = None) -> DataFrame:
+    """Adds ``suffix`` and ``domain``, the public suffix and registered domain of ``host``.
+
+    The longest of the rules ``suffixes`` decides (by default the Public Suffix
+    List); without any, the last label is the suffix.
+    """
+    rules = suffixes if suffixes is not None else public_suffixes()
+    rule = F.explode(F.split(F.lit("\n".join(rules)), "\n"))
+    name = F.regexp_replace("rule", r"^(?:!|\*\.)", "")
+    # How many labels the suffix has more than the name in the rule.
+    more = F.when(F.startswith("rule", F.lit("!")), -1).when(F.startswith("rule", F.lit("*.")), 1).otherwise(0)
+    # Stored, as plans would hold the whole list once for each use.
+    known = store(hosts.sparkSession.range(1).select(rule.alias("rule")).groupBy(name.alias("name")).agg(
+        F.min(more).alias("least"), F.max(more).alias("most")), "public-suffixes")
+    labels = F.split("host", r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    double = last(2).isin(*suffixes)
-    return F.when(double, last(2)).otherwise(last(1)), F.when(double, last(3)).otherwise(last(2))
+    found, exempt, sizes = hosts, [], [F.lit(1)]
+    for n in range(1, max(r.count(".") for r in ("", *rules)) + 2):
+        found = found.join(F.broadcast(known.select(F.col("name").alias(f"name{n}"), F.col("least").alias(f"least{n}"),
+                                                    F.col("most").alias(f"most{n}"))),
+                           (F.size(labels) >= n) & (last(n) == F.col(f"name{n}")), "left")
+        exempt.append(F.when(F.col(f"least{n}") == -1, n - 1))
+        sizes.append(F.when((F.col(f"most{n}") == 1) & (F.size(labels) > n), n + 1).when(F.col(f"least{n}") == 0, n))
+    size = F.coalesce(*exempt, F.greatest(*sizes))
+    return found.select(*hosts.columns, size.alias("size")).select(
+        *hosts.columns, last(F.col("size")).alias("suffix"), last(F.col("size") + 1).alias("domain"))
 
 
 def _shrink(level: DataFrame, prior: Column) -> DataFrame:
@@ -75,17 +109,18 @@ def _shrink(level: DataFrame, prior: Column) -> DataFrame:
         (F.col("n") - F.col("good") + strength * (1 - F.col("prior"))).alias("b")).drop("prior")
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 1.645, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 1.645,
+                    suffixes: tuple[str, ...] | None = None) -> DataFrame:
     """Posterior share of good pages of each host.
 
     ``outcomes`` has a row for each page: ``host``, and ``good`` (boolean, null
     where there is no label). Returns ``host, n, mean, lower, upper``; the
     bounds lie ``deviations`` standard deviations from the mean. A host without
-    labels gets what its domain and suffix say.
+    labels gets what its domain and suffix say. ``suffixes`` are rules as in
+    :func:`public_suffixes`, which are the default.
     """
-    suffix, domain = host_levels(F.col("host"), suffixes)
-    hosts = outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(
-        F.sum(F.col("good").cast("long")), F.lit(0)).alias("good")).select("*", suffix.alias("suffix"), domain.alias("domain"))
+    hosts = store(with_levels(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(
+        F.sum(F.col("good").cast("long")), F.lit(0)).alias("good")), suffixes), "host-levels")
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     mean = F.col("a") / (F.col("a") + F.col("b"))
     overall = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("overall"))

@@ -252,6 +252,16 @@ def test_hosts(spark):
     assert rep["bad.a.com"]["upper"] < 0.5 < rep["h1.b.com"]["mean"] and rep["new.a.com"]["n"] == 0
 
 
+def test_host_levels(spark):
+    want = {"a.b.com.mx": ("com.mx", "b.com.mx"), "x.y.co.in": ("co.in", "y.co.in"), "www.example.com": ("com", "example.com"),
+            "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "me.github.io": ("github.io", "me.github.io"),
+            "a.b.unlisted": ("unlisted", "b.unlisted"), "com": ("com", "com"), "": ("", ""), "a.xn--p1ai": ("xn--p1ai", "a.xn--p1ai")}
+    rows = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r["host"]: (r["suffix"], r["domain"]) for r in hosts.with_levels(rows).collect()} == want
+    own = hosts.with_levels(rows, ("b.unlisted",)).where("host = 'a.b.unlisted'").first()
+    assert tuple(own) == ("a.b.unlisted", "b.unlisted", "a.b.unlisted")
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     plain = lambda: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") * 3 + str(rng.randrange(50)) for _ in range(30))
