@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from tallyframe.plans import airline, books, catalogue, dna, films, kvstore, ledger, matrix, proteins, wards, web
+from tallyframe.plans import airline, books, catalogue, depots, dna, films, kvstore, ledger, matrix, proteins, wards, web
 from tallyframe.session import build_session
 
 JOBS = {
@@ -31,6 +31,7 @@ JOBS = {
     "matvec_dense_report": matrix.write_matvec_dense_report,
     "kv_store_replay": kvstore.write_kv_store_replay,
     "stock_ledger_replay": ledger.write_stock_ledger_replay,
+    "ledger_hot_account_replay": depots.write_ledger_hot_account_replay,
     "ward_occupancy_report": wards.write_ward_occupancy_report,
 }
 

@@ -1,5 +1,5 @@
-"""Ordered event logs applied per key: key-value request logs, bounded stock
-ledgers and capacity-limited occupancy.
+"""Ordered event logs applied per key: key-value request logs and
+capacity-limited occupancy.
 
 Spark tables are unordered, so every log carries a ``seq`` column that
 orders the events of one key, and an id whose repeats are exact copies
@@ -12,9 +12,8 @@ buckets (``bucket_span`` consecutive seq values) and scanned inside each
 each bucket its carry-in, which is joined back. That is a parallel prefix
 scan: the hot key is spread over as many tasks as it has buckets. It works
 for state that composes associatively: running sums, running minima
-(occupancy) and last-write-wins (key-value stores). The ledger's rule is
-not of that kind (whether a command is accepted depends on earlier
-rejections), so it is replayed sequentially per account.
+(occupancy) and last-write-wins (key-value stores). Ledgers, whose rule is
+of another kind, are in :mod:`tallyframe.operators.ledger`.
 """
 
 from __future__ import annotations
@@ -226,105 +225,3 @@ def kv_store_stats(detail: DataFrame, snapshot: DataFrame) -> DataFrame:
     return mix.join(keys, "store_id", "left").select(
         "store_id", "requests", "puts", "deletes", "gets", "get_hits", "other_ops",
         F.coalesce("final_keys", F.lit(0)).cast("bigint").alias("final_keys"))
-
-
-# ------------------------------------------------------------------ ledgers
-
-LEDGER_SCHEMA = ("account_id bigint, seq bigint, command_id bigint, accepted boolean, "
-                 "reason string, balance bigint")
-
-
-def _ledger_replayer(low: int, high: int):
-    import pandas as pd
-
-    def replay(batches):
-        account = None
-        balance = None
-        opened = False
-        last_id = None
-        for pdf in batches:
-            out_acc, out_seq, out_id, out_ok, out_reason, out_bal = [], [], [], [], [], []
-            for acc, kind, seq, cid, cmd, amount in zip(
-                    pdf["account_id"].tolist(), pdf["_kind"].tolist(), pdf["seq"].tolist(),
-                    pdf["command_id"].tolist(), pdf["command"].tolist(), pdf["amount"].tolist()):
-                if acc != account:
-                    account, balance, opened, last_id = acc, None, False, None
-                if kind == 0:
-                    opened, balance = True, int(amount)
-                    continue
-                if not opened or cid == last_id:
-                    continue
-                last_id = cid
-                if cmd == "ADD":
-                    ok = balance + amount <= high
-                    reason = "ok" if ok else "overflow"
-                    if ok:
-                        balance += amount
-                elif cmd == "REMOVE":
-                    ok = balance - amount >= low
-                    reason = "ok" if ok else "underflow"
-                    if ok:
-                        balance -= amount
-                else:
-                    ok, reason = False, "unknown"
-                out_acc.append(acc)
-                out_seq.append(seq)
-                out_id.append(cid)
-                out_ok.append(ok)
-                out_reason.append(reason)
-                out_bal.append(balance)
-            yield pd.DataFrame({"account_id": pd.Series(out_acc, dtype="int64"),
-                                "seq": pd.Series(out_seq, dtype="int64"),
-                                "command_id": pd.Series(out_id, dtype="int64"),
-                                "accepted": pd.Series(out_ok, dtype="bool"),
-                                "reason": pd.Series(out_reason, dtype="object"),
-                                "balance": pd.Series(out_bal, dtype="int64")})
-
-    return replay
-
-
-def bounded_ledger(commands: DataFrame, opening: DataFrame, low: int = 1, high: int = 1000,
-                   account: str = "account_id", seq: str = "seq", command_id: str = "command_id",
-                   command: str = "command", amount: str = "amount") -> DataFrame:
-    """Apply commands to bounded counters in seq order, from the opening
-    balance: ``account_id, seq, command_id, accepted, reason, balance``.
-
-    ``ADD`` is accepted when the balance stays at most ``high`` (else
-    ``overflow``), ``REMOVE`` when it stays at least ``low`` (else
-    ``underflow``); anything else is ``unknown``. A rejection leaves the
-    balance unchanged. Accounts without an opening balance are ignored.
-
-    The opening balance travels as a first pseudo-event of its account, so
-    one shuffle by account and a sort within partitions feed a streaming
-    replay that carries the current account across Arrow batches. It has
-    numbers in every column: a null would turn ids into floats in pandas.
-    """
-    cmds = commands.select(
-        F.col(account).alias("account_id"), F.lit(1).alias("_kind"), F.col(seq).alias("seq"),
-        F.col(command_id).alias("command_id"), F.col(command).alias("command"),
-        F.col(amount).cast("bigint").alias("amount"))
-    opens = opening.select(
-        F.col("account_id"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("seq"),
-        F.lit(0).cast("bigint").alias("command_id"), F.lit(None).cast("string").alias("command"),
-        F.col("balance").cast("bigint").alias("amount"))
-    ordered = (cmds.unionByName(opens).repartition("account_id")
-               .sortWithinPartitions("account_id", "_kind", "seq", "command_id"))
-    return ordered.mapInPandas(_ledger_replayer(int(low), int(high)), LEDGER_SCHEMA)
-
-
-def ledger_balances(outcomes: DataFrame, opening: DataFrame) -> DataFrame:
-    """Closing balance of every opening account (its opening balance when
-    it has no commands)."""
-    last = outcomes.groupBy("account_id").agg(F.max_by("balance", "seq").alias("_last"))
-    return opening.join(last, "account_id", "left").select(
-        "account_id", F.coalesce("_last", F.col("balance")).cast("bigint").alias("balance"))
-
-
-def ledger_outcome_counts(outcomes: DataFrame, opening: DataFrame) -> DataFrame:
-    """Per opening account: commands and how many got each reason."""
-    counts = outcomes.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("commands"),
-        *[F.count_if(F.col("reason") == r).alias(r) for r in ("ok", "overflow", "underflow", "unknown")])
-    cols = ["commands", "ok", "overflow", "underflow", "unknown"]
-    return opening.select("account_id").join(counts, "account_id", "left").select(
-        "account_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])

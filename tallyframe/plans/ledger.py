@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import eventlog
+from tallyframe.operators import ledger
 from tallyframe.sources.readers import read_table
 
 COMMANDS = "stock_commands"
@@ -24,17 +24,17 @@ def _opening(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_ledger_replay(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000) -> DataFrame:
     """Outcome of every distinct command: account_id, seq, command_id,
     accepted, reason, balance."""
-    return eventlog.bounded_ledger(_commands(spark, base_dir), _opening(spark, base_dir), low, high)
+    return ledger.bounded_ledger(_commands(spark, base_dir), _opening(spark, base_dir), low, high)
 
 
 def ledger_balances(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000) -> DataFrame:
     """Closing balance of every opening account."""
-    return eventlog.ledger_balances(stock_ledger_replay(spark, base_dir, low, high), _opening(spark, base_dir))
+    return ledger.ledger_balances(stock_ledger_replay(spark, base_dir, low, high), _opening(spark, base_dir))
 
 
 def ledger_outcome_counts(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000) -> DataFrame:
     """Per account: commands, ok, overflow, underflow, unknown."""
-    return eventlog.ledger_outcome_counts(stock_ledger_replay(spark, base_dir, low, high),
+    return ledger.ledger_outcome_counts(stock_ledger_replay(spark, base_dir, low, high),
                                           _opening(spark, base_dir))
 
 
@@ -44,7 +44,7 @@ def write_stock_ledger_replay(spark: SparkSession, input_dir: str, output_dir: s
     are computed once and read back for the balances."""
     stock_ledger_replay(spark, input_dir, low, high).write.mode("overwrite").parquet(f"{output_dir}/outcomes")
     outcomes = spark.read.parquet(f"{output_dir}/outcomes")
-    eventlog.ledger_balances(outcomes, _opening(spark, input_dir)).write.mode("overwrite").parquet(
+    ledger.ledger_balances(outcomes, _opening(spark, input_dir)).write.mode("overwrite").parquet(
         f"{output_dir}/balances")
 
 

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import eventlog
+from tallyframe.operators import eventlog, ledger
 from tallyframe.sources.files import list_names, write_text_file
 
 
@@ -89,8 +89,8 @@ def ledger_balance_merger(table: str, opening: DataFrame, low: int = 1, high: in
     batch every opening account holds its opening balance."""
     def recompute(spark: SparkSession, log: DataFrame) -> DataFrame:
         accounts = opening.join(log.select("account_id").distinct(), "account_id", "left_semi")
-        outcomes = eventlog.bounded_ledger(log, accounts, low, high)
-        return eventlog.ledger_balances(outcomes, accounts)
+        outcomes = ledger.bounded_ledger(log, accounts, low, high)
+        return ledger.ledger_balances(outcomes, accounts)
 
     return merger(table, "account_id", LEDGER_LOG, BALANCES, recompute,
                   initial=lambda spark: opening.select("account_id", "balance"))

@@ -14,7 +14,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = (
     "book_lines", "dna_fragments", "airline_posts", "film_records", "movie_catalogue",
     "web_links", "protein_links", "matrix_rows", "kv_requests", "stock_commands",
-    "opening_stock", "ward_events",
+    "opening_stock", "ward_events", "depot_commands", "depot_stock", "kv_changes",
 )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from tallyframe.operators import catalogue, eventlog, films, graph, kmers, linalg, text
+from tallyframe.operators import catalogue, eventlog, films, graph, kmers, ledger, linalg, text
 
 
 def test_tokenizer_profiles_differ(spark):
@@ -190,11 +190,11 @@ def test_ledger_example(spark):
          (7, 5, 5, "NOOP", 5), (7, 5, 5, "NOOP", 5), (8, 1, 9, "ADD", 10)],
         "account_id bigint, seq bigint, command_id bigint, command string, amount bigint")
     opening = spark.createDataFrame([(7, 950), (9, 5)], "account_id bigint, balance bigint")
-    out = eventlog.bounded_ledger(cmds, opening)
+    out = ledger.bounded_ledger(cmds, opening)
     got = [(r.reason, r.balance) for r in out.orderBy("seq").collect()]
     assert got == [("overflow", 950), ("ok", 1000), ("underflow", 1000), ("ok", 1), ("unknown", 1)]
-    assert rows_of(eventlog.ledger_balances(out, opening)) == [(7, 1), (9, 5)]
-    assert rows_of(eventlog.ledger_outcome_counts(out, opening)) == [(7, 5, 2, 1, 1, 1), (9, 0, 0, 0, 0, 0)]
+    assert rows_of(ledger.ledger_balances(out, opening)) == [(7, 1), (9, 5)]
+    assert rows_of(ledger.ledger_outcome_counts(out, opening)) == [(7, 5, 2, 1, 1, 1), (9, 0, 0, 0, 0, 0)]
 
 
 OCCUPANCY = [(1, False, 2), (2, True, 3), (3, True, 9), (4, False, 8), (5, False, 4), (6, False, 9)]

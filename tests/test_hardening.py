@@ -1,7 +1,7 @@
 """Inputs that are rare but legal: huge ids, lines full of quotes, stray line ends."""
 
 from tallyframe.functions.numbers import decimal_number, whole_number
-from tallyframe.operators import eventlog, films
+from tallyframe.operators import films, ledger
 
 
 def test_ledger_keeps_neighbouring_large_ids(spark):
@@ -9,9 +9,9 @@ def test_ledger_keeps_neighbouring_large_ids(spark):
     commands = spark.createDataFrame([(c, 1, s, "ADD", 1) for s, c in enumerate(ids, 2 ** 53)],
                                      "command_id bigint, account_id bigint, seq bigint, command string, amount bigint")
     opening = spark.createDataFrame([(1, 10)], "account_id bigint, balance bigint")
-    got = eventlog.bounded_ledger(commands, opening)
+    got = ledger.bounded_ledger(commands, opening)
     assert sorted((r["seq"], r["command_id"]) for r in got.collect()) == list(enumerate(ids, 2 ** 53))
-    assert eventlog.ledger_balances(got, opening).first()["balance"] == 14
+    assert ledger.ledger_balances(got, opening).first()["balance"] == 14
 
 
 def _cut(line: str) -> list[str]:
