@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOMES = ("account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint")
@@ -218,3 +218,22 @@ def ledger_outcome_counts(outcomes: DataFrame, opening: DataFrame) -> DataFrame:
     cols = ["commands", "ok", "overflow", "underflow", "unknown"]
     return opening.select("account_id").join(counts, "account_id", "left").select(
         "account_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def silences(outcomes: DataFrame, idle: str = "60 seconds") -> DataFrame:
+    """Times of at least ``idle`` without commands: ``account_id, since, until, balance``.
+
+    ``outcomes`` has the event time of each command in ``ts_us``. An account's last
+    silence has no end; it counts once the newest command of any account is
+    ``idle`` later. An account's commands are ordered day by day, so that a busy
+    one fills several tasks.
+    """
+    limit = F.expr(f"unix_micros(timestamp_micros(0) + interval {idle})")
+    rows = outcomes.select("account_id", "seq", "balance", "ts_us", F.floor(F.col("ts_us") / 86_400_000_000).alias("day"))
+    days = rows.groupBy("account_id", "day").agg(F.min("ts_us").alias("first"))
+    days = days.withColumn("later", F.lead("first").over(Window.partitionBy("account_id").orderBy("day"))).drop("first")
+    rows = rows.withColumn("near", F.lead("ts_us").over(Window.partitionBy("account_id", "day").orderBy("ts_us", "seq")))
+    rows = rows.join(days, ["account_id", "day"]).withColumn("until", F.coalesce("near", "later"))
+    newest = rows.agg(F.max("ts_us").alias("newest"))
+    return rows.crossJoin(F.broadcast(newest)).where(F.coalesce("until", "newest") - F.col("ts_us") >= limit).select(
+        "account_id", F.timestamp_micros("ts_us").alias("since"), F.timestamp_micros("until").alias("until"), "balance")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ledger import silences
 from tallyframe.session import job_folder
 from tallyframe.sources.readers import read_table, stream_table, table_path
 from tallyframe.streaming import aggregates as agg
@@ -109,41 +110,22 @@ def ward_occupancy_stream(spark: SparkSession, base_dir: str, capacity: int = 20
     return read_latest(spark, table, ["unit_id", "seq"], seq.WARD_OUTPUT)
 
 
-LEDGER_RESULT = "account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint"
-IDLE_RESULT = "account_id bigint, since_us bigint, until_us bigint, kind string, balance bigint"
-
-
-def _split_ledger(batch: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "outcomes": batch.filter(F.col("kind") == "outcome").drop("kind", "since_us", "until_us"),
-        "idle": batch.filter(F.col("kind") != "outcome").select("account_id", "since_us", "until_us", "kind", "balance"),
-    }
-
-
-def stock_ledger_stream(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000,
-                        idle: str = "60 seconds", run_id: str | None = None,
+def stock_ledger_stream(spark: SparkSession, base_dir: str, low: int = 1, high: int = 1000, run_id: str | None = None,
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Command outcomes of the bounded ledger; idle reports go to the
-    ``idle`` part of the result table (see ``read_idle_reports``)."""
+    """Command outcomes of the bounded ledger. The result table also shows when
+    accounts were silent (see ``read_idle_reports``)."""
     table, ckpt = _folders(spark, "stock_ledger_stream", run_id)
     stream = _stream(spark, base_dir, "stock_commands", source, max_files_per_trigger)
     opening = read_table(spark, base_dir, "opening_stock").select("account_id", "balance")
-    result = seq.bounded_ledger_stream(stream, opening, low, high, idle)
-    agg.run_stream(result, table, ckpt, output_mode="append", split=_split_ledger)
-    return read_latest(spark, f"{table}/outcomes", ["account_id", "seq"], LEDGER_RESULT)
+    agg.run_stream(seq.bounded_ledger_stream(stream, opening, low, high), table, ckpt, output_mode="append")
+    return read_latest(spark, table, ["account_id", "seq"], seq.LEDGER_OUTPUT).drop("ts_us")
 
 
 def read_idle_reports(spark: SparkSession, table: str, idle: str = "60 seconds") -> DataFrame:
     """Silences in a ledger stream's result table: ``account_id, since, until,
     balance``. An account's last silence has no end; it counts once the newest
     command of any account is ``idle`` later."""
-    rows = read_latest(spark, f"{table}/idle", ["account_id", "since_us"], IDLE_RESULT).filter(F.col("kind") == "idle")
-    newest = rows.agg(F.max("since_us").alias("newest"))
-    closed = F.col("until_us") != seq.NO_NUMBER
-    long_open = F.col("newest") - F.col("since_us") >= seq.interval_us(idle)
-    return rows.crossJoin(F.broadcast(newest)).filter(closed | long_open).select(
-        "account_id", F.timestamp_micros("since_us").alias("since"),
-        F.when(closed, F.timestamp_micros("until_us")).alias("until"), "balance")
+    return silences(read_latest(spark, table, ["account_id", "seq"], seq.LEDGER_OUTPUT), idle)
 
 
 def _merge_stream(spark: SparkSession, source: DataFrame, columns: list[str], table: str, checkpoint: str,

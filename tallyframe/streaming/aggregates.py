@@ -16,21 +16,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import graph, kmers, text
+from tallyframe.session import ROCKSDB_STATE_STORE
 from tallyframe.sources.readers import stream_table
 from tallyframe.streaming.results import batch_writer, read_latest
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def run_stream(result: DataFrame, table: str, checkpoint: str, output_mode: str = "update",
-               split: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
                available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
     """Start ``result`` into an update-log table. With ``available_now`` the
     query processes what has landed (in as many micro-batches as the source
-    limits allow) and stops; otherwise it keeps running on a timer."""
+    limits allow) and stops; otherwise it keeps running on a timer. State is
+    kept in RocksDB, on the executors' disks and in the checkpoint."""
+    conf = result.sparkSession.conf
+    provider = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
     writer = (result.writeStream.outputMode(output_mode)
-              .foreachBatch(batch_writer(table, split))
+              .foreachBatch(batch_writer(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    try:
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        conf.set(STATE_STORE, provider)
     if available_now:
         query.awaitTermination()
     return query

@@ -8,7 +8,7 @@ the newest row of every key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +20,10 @@ def updates_path(table: str) -> str:
     return f"{table}/updates"
 
 
-def batch_writer(table: str, split: Callable[[DataFrame], dict[str, DataFrame]] | None = None):
-    """``foreachBatch`` function that records a micro-batch's changed rows.
-
-    With ``split`` the batch is divided into named parts (for example
-    outcomes and idle reports), each kept under ``<table>/<name>``.
-    """
+def batch_writer(table: str):
+    """``foreachBatch`` function that records a micro-batch's changed rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if split is None:
-            batch.write.mode("overwrite").parquet(f"{updates_path(table)}/batch_id={batch_id}")
-            return
-        # Several writes read the batch: keep it so the stateful step runs once.
-        batch = batch.persist()
-        try:
-            for name, part in split(batch).items():
-                part.write.mode("overwrite").parquet(f"{updates_path(table + '/' + name)}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{updates_path(table)}/batch_id={batch_id}")
 
     return write
 

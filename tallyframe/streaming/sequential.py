@@ -1,237 +1,187 @@
-"""Ordered event logs applied continuously with ``applyInPandasWithState``.
-
-Spark does not order the rows of a group inside a micro-batch, and events
-can arrive after events with a higher seq. Each key therefore keeps its
-applied history (sorted by seq) as state. New events are merged into it,
-copies (an id already seen) are dropped, and the state is re-applied from
-the lowest new seq onward; every row whose result that can change is
-emitted again, so the result table (newest row per key and seq) always
-equals the batch replay of everything that has arrived.
-
-State grows with the history of a key. Keys are spread over tasks by the
-grouping shuffle; the state store (use the RocksDB provider on a cluster)
-keeps it off the heap and in the checkpoint.
+"""Ordered event logs applied continuously with ``transformWithStateInPandas``.
+
+Spark does not order the rows of a group inside a micro-batch, and events can
+arrive after events with a higher seq. Each key's events are therefore kept as
+pages sorted by seq, each with the key's state after its last event. A page is
+one entry of a state map and holds at most ``PAGE`` events, so no state value
+grows with a key's history. New events go into the pages where they belong, copies
+(an id already seen) are dropped, and a page is applied again from the state that
+the page before it left. Later pages follow only as long as the state they start
+with has changed. Every row whose result can change is emitted again, so the
+result table (newest row per key and seq) always equals the batch replay of
+everything that has arrived.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-KV_OUTPUT = "store_id string, seq bigint, op int, key int, response int"
-KV_STATE = "seqs array<bigint>, rids array<bigint>, ops array<int>, vals array<int>"
+from tallyframe.operators.ledger import apply_command
+from tallyframe.session import ship_package
 
-LEDGER_OUTPUT = ("kind string, account_id bigint, seq bigint, command_id bigint, accepted boolean, "
-                 "reason string, balance bigint, since_us bigint, until_us bigint")
-LEDGER_STATE = ("opening bigint, seqs array<bigint>, ids array<bigint>, commands array<string>, "
-                "amounts array<bigint>, balances array<bigint>, ts_us array<bigint>")
-# Stands for "no number" in ledger rows: a null would turn a whole pandas column
-# into floats, which cannot hold every bigint.
-NO_NUMBER = -1
+#: Most events of one state value.
+PAGE = 4096
+#: Place of a key's first page, which takes all events before the second one.
+FIRST = -(1 << 63)
 
+KV_OUTPUT = "store_id string, seq bigint, op int, key int, response int"
+LEDGER_OUTPUT = ("account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint, "
+                 "ts_us bigint")
 WARD_OUTPUT = ("unit_id bigint, seq bigint, ts timestamp, capacity bigint, occupied bigint, waiting bigint, "
                "served bigint, arrived bigint")
-WARD_STATE = ("seqs array<bigint>, ids array<bigint>, ts_us array<bigint>, arrivals array<boolean>, "
-              "ns array<bigint>, occupied array<bigint>, waiting array<bigint>, served array<bigint>, "
-              "arrived array<bigint>")
-
-
-def _rows(batches, cols: list[str]) -> list[tuple]:
-    """The rows of a group's input batches as tuples of plain values."""
-    rows: list[tuple] = []
-    for pdf in batches:
-        rows.extend(zip(*[pdf[c].tolist() for c in cols]))
-    return rows
-
-
-def _merge(history: list[tuple], new: list[tuple]) -> tuple[list[tuple], int | None]:
-    """History plus the new events whose id (second field) was not seen,
-    sorted by ``(seq, id)``, and the position from which results must be
-    recomputed (None when nothing is new). Groups are small, so plain lists
-    beat DataFrame operations here."""
-    seen = {row[1] for row in history}
-    fresh = []
-    for row in new:
-        if row[1] not in seen:
-            seen.add(row[1])
-            fresh.append(row)
-    if not fresh:
-        return history, None
-    merged = sorted(history + fresh, key=lambda r: (r[0], r[1]))
-    start = bisect_left([r[0] for r in merged], min(r[0] for r in fresh))
-    return merged, start
-
-
-def _columns(rows: list[tuple], width: int) -> list[list]:
-    return [list(c) for c in zip(*rows)] if rows else [[] for _ in range(width)]
-
-
-# ------------------------------------------------------------ key-value
-
-def _kv_apply(key, batches, state):
-    store_id, k = key
-    history = list(zip(*state.get)) if state.exists else []
-    merged, start = _merge(history, _rows(batches, ["seq", "request_id", "op", "value"]))
-    if start is None:
-        return
-    present, current = False, 0
-    for _, _, op, val in merged[:start]:
-        if op == 1:
-            present, current = True, val
-        elif op == 2:
-            present = False
-    out = []
-    for seq, _, op, val in merged[start:]:
-        if op == 1:
-            present, current, resp = True, val, 1
-        elif op == 2:
-            present, resp = False, 1
-        elif op == 3:
-            resp = current if present else 0
-        else:
-            resp = 0
-        out.append((store_id, seq, op, k, resp))
-    state.update(tuple(_columns(merged, 4)))
-    yield pd.DataFrame(out, columns=["store_id", "seq", "op", "key", "response"])
 
 
-def kv_responses_stream(requests: DataFrame) -> DataFrame:
-    """Answers of key-value requests, per store and key in seq order. Null
-    keys and values count as -1; op 0 answers 0 and ends nothing."""
-    reqs = requests.select(
-        "store_id", "seq", "request_id", "op",
-        F.coalesce(F.col("key"), F.lit(-1)).alias("key"),
-        F.coalesce(F.col("value"), F.lit(-1)).alias("value"))
-    return reqs.groupBy("store_id", "key").applyInPandasWithState(
-        _kv_apply, KV_OUTPUT, KV_STATE, "append", GroupStateTimeout.NoTimeout)
+class OrderedLog(StatefulProcessor):
+    """Applies each key's events in seq order. No two events of a key share a seq, but for copies.
 
+    ``events`` names and types the event columns, the first two of which are the
+    seq and the id. ``step(state, event)`` gives the next state and the result of
+    an event, both as tuples; ``begin(row)`` gives the state before the first
+    event from an input row with the columns ``events`` and ``constants``.
+    """
 
-# ---------------------------------------------------------------- ledger
+    def __init__(self, events: str, state: str, output: str, begin: Callable[[tuple], tuple],
+                 step: Callable[[tuple, tuple], tuple[tuple, tuple]], constants: tuple[str, ...] = (), page: int = PAGE):
+        self.columns = [c.split()[0] for c in events.split(", ")]
+        self.schema = ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in events.split(", ")) + ", " + state
+        self.output = [c.split()[0] for c in output.split(", ")]
+        self.begin, self.step, self.constants, self.page = begin, step, constants, page
 
-def silences(history: list[tuple], idle_us: int) -> dict[int, tuple[int, int]]:
-    """Times without commands in an account's history, by the event time they
-    begin: when they end, and the balance. The one after the newest command is
-    still open (its end is ``NO_NUMBER``), however short it is so far."""
-    by_time = sorted((row[5], row[0], row[4]) for row in history)
-    ends = [row[0] for row in by_time[1:]] + [None]
-    return {ts: (NO_NUMBER if end is None else end, balance) for (ts, _, balance), end in zip(by_time, ends)
-            if end is None or end - ts >= idle_us}
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pages = handle.getMapState("pages", "first bigint", self.schema)
 
+    def close(self) -> None:
+        pass
 
-def _ledger_apply_factory(low: int, high: int, idle_us: int):
-    columns = ["kind", "account_id", "seq", "command_id", "accepted", "reason", "balance", "since_us", "until_us"]
+    def _load(self, first: int) -> tuple[list[tuple], tuple]:
+        """Events of a page, and the state after them."""
+        value = self.pages.getValue((first,))
+        width = len(self.columns)
+        return list(zip(*value[:width])), tuple(value[width:])
 
-    def apply(key, batches, state):
-        (account_id,) = key
-        rows = _rows(batches, ["seq", "command_id", "command", "amount", "opening", "ts_us"])
-        if state.exists:
-            opening, *fields = state.get
-            history = list(zip(*fields))
-        else:
-            opening, history = rows[0][4], []
-        before = silences(history, idle_us)
-        merged, start = _merge(history, [(r[0], r[1], r[2], r[3], None, r[5]) for r in rows])
-        if start is None:
+    def _write(self, first: int, events: list[tuple], state: tuple) -> None:
+        self.pages.updateValue((first,), (*(list(c) for c in zip(*events)), *state))
+
+    def handleInputRows(self, key, rows, timerValues):
+        names = [*self.columns, *self.constants]
+        new = sorted((row for pdf in rows for row in zip(*(pdf[c].tolist() for c in names))), key=lambda row: row[:2])
+        if not new:
             return
-        balance = merged[start - 1][4] if start > 0 else opening
-        out = []
-        for pos in range(start, len(merged)):
-            seq, cid, cmd, amount, _, ts = merged[pos]
-            if cmd == "ADD":
-                ok = balance + amount <= high
-                reason = "ok" if ok else "overflow"
-                balance = balance + amount if ok else balance
-            elif cmd == "REMOVE":
-                ok = balance - amount >= low
-                reason = "ok" if ok else "underflow"
-                balance = balance - amount if ok else balance
-            else:
-                ok, reason = False, "unknown"
-            merged[pos] = (seq, cid, cmd if isinstance(cmd, str) else None, amount, balance, ts)
-            out.append(("outcome", account_id, seq, cid, ok, reason, balance, NO_NUMBER, NO_NUMBER))
-        state.update((opening, *_columns(merged, 6)))
-        after = silences(merged, idle_us)
-        for since in before.keys() | after.keys():
-            if before.get(since) != after.get(since):
-                # A silence that a late command ended is withdrawn.
-                until, held = after.get(since, (NO_NUMBER, 0))
-                out.append(("idle" if since in after else "withdrawn", account_id, NO_NUMBER, NO_NUMBER, False, "idle",
-                            held, since, until))
-        yield pd.DataFrame(out, columns=columns)
-
-    return apply
+        width, opening = len(self.columns), self.begin(new[0])
+        firsts = sorted(k[0] for k in self.pages.keys())
+        page_of = lambda seq: max(bisect_right(firsts, seq) - 1, 0)
+        waiting: dict[int, list[tuple]] = {}
+        for row in new:
+            waiting.setdefault(page_of(row[0]), []).append(row[:width])
+        out: list[tuple] = []
+        state = opening  # after the page before; None where it must be looked up
+        changed = False  # whether that state differs from the one applied before
+        for at in range(max(len(firsts), 1)):
+            fresh = waiting.get(at, [])
+            if not fresh and not changed:
+                state = None
+                continue
+            if state is None:
+                state = self._load(firsts[at - 1])[1]
+            held, after = self._load(firsts[at]) if firsts else ([], None)
+            seen = {row[1] for row in held}
+            added = [row for row in fresh if not (row[1] in seen or seen.add(row[1]))]
+            if not added and not changed:
+                state = after
+                continue
+            merged = sorted(held + added, key=lambda row: row[:2])
+            from_seq = merged[0][0] if changed else added[0][0]
+            size = self.page if len(merged) <= self.page else self.page // 2
+            for begin in range(0, len(merged), size):
+                part = merged[begin:begin + size]
+                for event in part:
+                    state, result = self.step(state, event)
+                    if event[0] >= from_seq:
+                        out.append((*key, *result))
+                place = part[0][0] if begin else firsts[at] if firsts else FIRST
+                self._write(place, part, state)
+            changed = state != after
+        if out:
+            frame = pd.DataFrame(out, columns=self.output)
+            if "ts" in frame:
+                frame["ts"] = pd.to_datetime(frame["ts"], unit="us", utc=True)
+            yield frame
+
+
+def _applied(events: DataFrame, keys: list[str], processor: OrderedLog, output: str) -> DataFrame:
+    ship_package(events.sparkSession)
+    return events.groupBy(*keys).transformWithStateInPandas(processor, output, "append", "None")
+
+
+def _kv_step(state: tuple, event: tuple) -> tuple[tuple, tuple]:
+    seq, _, op, value, key = event
+    present, current = state
+    if op == 1:
+        return (True, value), (seq, op, key, 1)
+    if op == 2:
+        return (False, 0), (seq, op, key, 1)
+    return state, (seq, op, key, current if op == 3 and present else 0)
+
+
+def kv_responses_stream(requests: DataFrame, page: int = PAGE) -> DataFrame:
+    """Answers of key-value requests, per store and key in seq order. Null
+    keys and values count as -1; op 0 answers 0 and ends nothing."""
+    reqs = requests.select(
+        "store_id", "seq", "request_id", "op",
+        F.coalesce(F.col("key"), F.lit(-1)).alias("key"), F.coalesce(F.col("key"), F.lit(-1)).alias("group_key"),
+        F.coalesce(F.col("value"), F.lit(-1)).alias("value"))
+    log = OrderedLog("seq bigint, request_id bigint, op int, value int, key int", "present boolean, current int",
+                     "store_id string, group_key int, seq bigint, op int, key int, response int",
+                     lambda row: (False, 0), _kv_step, page=page)
+    return _applied(reqs, ["store_id", "group_key"], log, "store_id string, group_key int, seq bigint, op int, key int, "
+                                                          "response int").drop("group_key")
 
 
 def bounded_ledger_stream(commands: DataFrame, opening: DataFrame, low: int = 1, high: int = 1000,
-                          idle: str = "60 seconds") -> DataFrame:
-    """Ledger outcomes as commands arrive, and the silences of each account.
+                          page: int = PAGE) -> DataFrame:
+    """Ledger outcomes as commands arrive, with the event time of each.
 
     ``opening`` is a static table joined to the stream (accounts missing
     from it are ignored). There is no watermark: no command is too late to take
-    its seq place. Silences come from the commands' event times, so they do not
-    depend on how the input is cut into micro-batches; a late command inside a
-    reported silence withdraws or shortens it.
+    its seq place.
     """
-    cmds = commands.join(opening.withColumnRenamed("balance", "opening"), "account_id")
-    cmds = cmds.select("account_id", "seq", "command_id", "command", F.col("amount").cast("bigint").alias("amount"),
-                       F.col("opening").cast("bigint").alias("opening"), F.unix_micros("ts").alias("ts_us"))
-    return cmds.groupBy("account_id").applyInPandasWithState(
-        _ledger_apply_factory(int(low), int(high), interval_us(idle)), LEDGER_OUTPUT, LEDGER_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def interval_us(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")] * 1000)
+    def step(state: tuple, event: tuple) -> tuple[tuple, tuple]:
+        seq, command_id, command, amount, ts_us = event
+        balance, reason = apply_command(state[0], command, amount, low, high)
+        return (balance,), (seq, command_id, reason == "ok", reason, balance, ts_us)
 
+    cmds = commands.join(opening.withColumnRenamed("balance", "opening"), "account_id")
+    cmds = cmds.select("account_id", "seq", "command_id", F.coalesce("command", F.lit("")).alias("command"),
+                       F.col("amount").cast("bigint").alias("amount"), F.col("opening").cast("bigint").alias("opening"),
+                       F.unix_micros("ts").alias("ts_us"))
+    log = OrderedLog("seq bigint, command_id bigint, command string, amount bigint, ts_us bigint", "balance bigint",
+                     LEDGER_OUTPUT, lambda row: (row[5],), step, ("opening",), page)
+    return _applied(cmds, ["account_id"], log, LEDGER_OUTPUT)
 
 
-# --------------------------------------------------------------- wards
-
-def _ward_apply_factory(capacity: int):
-    columns = ["unit_id", "seq", "ts", "capacity", "occupied", "waiting", "served", "arrived"]
-
-    def apply(key, batches, state):
-        (unit_id,) = key
-        history = list(zip(*state.get)) if state.exists else []
-        new = [r + (0, 0, 0, 0) for r in _rows(batches, ["seq", "event_id", "ts_us", "is_arrival", "n"])]
-        merged, start = _merge(history, new)
-        if start is None:
-            return
-        occ, wait, served, arrived = merged[start - 1][5:9] if start > 0 else (0, 0, 0, 0)
-        out = []
-        for pos in range(start, len(merged)):
-            seq, eid, ts_us, is_arrival, n = merged[pos][:5]
-            if is_arrival:
-                arrived += n
-                total = occ + wait + n
-                occ = min(total, capacity)
-                wait = total - occ
-            else:
-                d = min(n, occ)
-                served += d
-                occ -= d
-                fill = min(wait, capacity - occ)
-                occ += fill
-                wait -= fill
-            merged[pos] = (seq, eid, ts_us, is_arrival, n, occ, wait, served, arrived)
-            out.append((unit_id, seq, ts_us, capacity, occ, wait, served, arrived))
-        state.update(tuple(_columns(merged, 9)))
-        frame = pd.DataFrame(out, columns=columns)
-        frame["ts"] = pd.to_datetime(frame["ts"], unit="us", utc=True)
-        yield frame
-
-    return apply
-
-
-def occupancy_stream(events: DataFrame, capacity: int = 20) -> DataFrame:
+def occupancy_stream(events: DataFrame, capacity: int = 20, page: int = PAGE) -> DataFrame:
     """Occupancy snapshots as events arrive; a null ``n`` counts as 0."""
-    ev = events.select("unit_id", "seq", "event_id", (F.unix_micros("ts")).alias("ts_us"), "is_arrival",
+    def step(state: tuple, event: tuple) -> tuple[tuple, tuple]:
+        seq, _, ts_us, is_arrival, n = event
+        occupied, waiting, served, arrived = state
+        if is_arrival:
+            arrived, inside = arrived + n, occupied + waiting + n
+        else:
+            freed = min(n, occupied)
+            served, inside = served + freed, occupied + waiting - freed
+        occupied = min(inside, capacity)
+        state = (occupied, inside - occupied, served, arrived)
+        return state, (seq, ts_us, capacity, *state)
+
+    ev = events.select("unit_id", "seq", "event_id", F.unix_micros("ts").alias("ts_us"), "is_arrival",
                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-    return ev.groupBy("unit_id").applyInPandasWithState(
-        _ward_apply_factory(int(capacity)), WARD_OUTPUT, WARD_STATE, "append", GroupStateTimeout.NoTimeout)
+    log = OrderedLog("seq bigint, event_id bigint, ts_us bigint, is_arrival boolean, n bigint",
+                     "occupied bigint, waiting bigint, served bigint, arrived bigint", WARD_OUTPUT,
+                     lambda row: (0, 0, 0, 0), step, page=page)
+    return _applied(ev, ["unit_id"], log, WARD_OUTPUT)

@@ -116,3 +116,22 @@ def test_ledger_stream_reports_silences(spark):
 def test_upserts_equal_batch_after_restart(spark, small, table, upsert, batch):
     got = _run_twice(spark, small, table, upsert, order="ts")
     assert rows_of(got) == rows_of(batch(spark, small))
+
+
+def test_state_values_do_not_grow_with_a_busy_key(spark):
+    """One unit has nearly all events, which land out of order in six batches."""
+    from tallyframe.operators import eventlog
+    from tallyframe.streaming import aggregates, results, sequential
+
+    schema = "unit_id bigint, seq bigint, event_id bigint, ts timestamp, is_arrival boolean, n bigint"
+    rows = [(2 if i % 50 == 0 else 1, i * 3, i, datetime(2024, 3, 1, i // 60, i % 60), i % 3 > 0, i % 7) for i in range(300)]
+    base = tempfile.mkdtemp(prefix="busy-", dir="/tmp")
+    for part in (rows[100:150], rows[:40], rows[250:], rows[30:100], rows[150:200] + rows[:5], rows[200:250]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/in")
+    aggregates.run_stream(sequential.occupancy_stream(stream, 5, page=8), f"{base}/table", f"{base}/checkpoint", "append")
+    got = results.read_latest(spark, f"{base}/table", ["unit_id", "seq"], sequential.WARD_OUTPUT)
+    assert rows_of(got) == rows_of(eventlog.occupancy_timeline(spark.createDataFrame(rows, schema), 5))
+    state = spark.read.format("statestore").option("stateVarName", "pages").load(f"{base}/checkpoint")
+    sizes = [len(r["value"]["seq"]) for r in state.selectExpr("user_map_value AS value").collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 8
