@@ -30,6 +30,7 @@ JOBS = {
     "airline_top_complaint_report": airline.write_airline_top_complaint_report,
     "matvec_dense_report": matrix.write_matvec_dense_report,
     "kv_store_replay": kvstore.write_kv_store_replay,
+    "kv_snapshot_compaction": kvstore.write_kv_snapshot_compaction,
     "stock_ledger_replay": ledger.write_stock_ledger_replay,
     "ledger_hot_account_replay": depots.write_ledger_hot_account_replay,
     "ward_occupancy_report": wards.write_ward_occupancy_report,

@@ -98,6 +98,34 @@ def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id",
     )
 
 
+def waiting_times(events: DataFrame, capacity: int, patients_span: int = 1 << 16, **columns) -> DataFrame:
+    """When the last patient of each arrival gets a place: ``unit_id, seq, n,
+    admitted_seq, wait_seconds`` (both null if some never do).
+
+    Patients get places in order of arrival. So an arrival is served at the first
+    event after which as many patients have been admitted in all as had arrived
+    with it. Both running totals never fall; they are merged in stretches of
+    ``patients_span`` patients, and each stretch looks into the next one only for
+    its first event.
+    """
+    timeline = occupancy_timeline(events, capacity, **columns)
+    order = Window.partitionBy("unit_id", "_b").orderBy(F.col("total").desc(), F.col("event").isNull())
+    admitted = F.col("served") + F.col("occupied")
+    steps = timeline.groupBy("unit_id", admitted.alias("total")).agg(F.min(F.struct("seq", "ts")).alias("event"))
+    amounts = events.groupBy(F.col("unit_id"), F.col("seq")).agg(F.max(F.when(F.col("is_arrival"), F.col("n"))).alias("n"))
+    arrivals = timeline.join(amounts.where("n > 0"), ["unit_id", "seq"]).select(
+        "unit_id", F.col("arrived").alias("total"), F.struct("seq", "ts", F.col("n").cast("bigint").alias("n")).alias("arrival"))
+    rows = steps.unionByName(arrivals, allowMissingColumns=True).withColumn("_b", F.floor(F.col("total") / patients_span))
+    firsts = rows.groupBy("unit_id", "_b").agg(F.min_by("event", F.when(F.col("event").isNotNull(), F.col("total"))).alias("first"))
+    higher = Window.partitionBy("unit_id").orderBy(F.col("_b").desc()).rowsBetween(UNBOUNDED, -1)
+    firsts = firsts.select("unit_id", "_b", F.last("first", ignorenulls=True).over(higher).alias("later"))
+    rows = rows.withColumn("near", F.last("event", ignorenulls=True).over(order.rowsBetween(UNBOUNDED, 0)))
+    rows = rows.where("arrival is not null").join(firsts, ["unit_id", "_b"]).withColumn("at", F.coalesce("near", "later"))
+    seconds = (F.unix_micros("at.ts") - F.unix_micros("arrival.ts")) / F.lit(1e6)
+    return rows.select("unit_id", "arrival.seq", "arrival.n", F.col("at.seq").alias("admitted_seq"),
+                       F.when(F.col("at").isNotNull(), F.greatest(seconds, F.lit(0.0))).alias("wait_seconds"))
+
+
 def occupancy_summary(timeline: DataFrame) -> DataFrame:
     """Final counters per unit (state after its highest seq), the number of
     events, and whether ``occupied + waiting + served = arrived``."""

@@ -126,3 +126,22 @@ def expected_degree_sweep(links: DataFrame, thresholds: Sequence[float], a: str
     ).filter(F.col("threshold").isNotNull())
     ends = per.select("threshold", F.explode(F.array("_a", "_b")).alias("node"), "p")
     return ends.groupBy("threshold", "node").agg(F.sum("p").alias("expected_degree"))
+
+
+def neighbour_degrees(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``degree, nodes, mean_neighbour_degree``: the mean degree of the neighbours of
+    all nodes of each degree, each counted as often as it is a neighbour.
+
+    Links are counted by their target and the degree of their source before the
+    target's degree is joined, so a hub has one row for each degree of its sources.
+    """
+    degrees = total_degree(edges, src, dst).select("node", "degree")
+    ends = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("links"))
+    ends = ends.join(degrees.select(F.col("node").alias("src"), F.col("degree").alias("from")), "src")
+    ends = ends.groupBy("dst", "from").agg(F.sum("links").alias("links"))
+    ends = ends.join(degrees.select(F.col("node").alias("dst"), F.col("degree").alias("to")), "dst")
+    sums = ends.select("links", F.inline(F.array(
+        F.struct(F.col("from").alias("degree"), F.col("to").alias("other")), F.struct(F.col("to").alias("degree"), F.col("from").alias("other")))))
+    sums = sums.groupBy("degree").agg(F.sum(F.col("links") * F.col("other")).alias("total"), F.sum("links").alias("links"))
+    nodes = degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("nodes"))
+    return nodes.join(sums, "degree").select("degree", "nodes", (F.col("total") / F.col("links")).alias("mean_neighbour_degree"))

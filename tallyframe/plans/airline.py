@@ -8,7 +8,7 @@ the shuffle, so the airline with a third of all posts does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import classify, text
@@ -37,6 +37,22 @@ def write_sentiment_top_words_report(spark: SparkSession, input_dir: str, output
               partition_by=["airline_sentiment"])
 
 
+def airline_sentiment_trend(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Each airline's posts per UTC day, how many are negative, and the share of
+    negative ones on that day and over the ``days`` calendar days that end with it.
+    Posts without a readable time or a known label are left out."""
+    posts = _posts(spark, base_dir, "tweet_id", "airline", "airline_sentiment", "tweet_created").dropDuplicates(["tweet_id"])
+    posts = posts.where(F.col("airline_sentiment").isin(*SENTIMENT_LABELS))
+    created = F.try_to_timestamp("tweet_created", F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    number = F.floor(F.unix_seconds(created) / 86_400).cast("int")
+    daily = posts.withColumn("number", number).where("number is not null").groupBy("airline", "number").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("airline_sentiment") == "negative").alias("negative"))
+    week = Window.partitionBy("airline").orderBy("number").rangeBetween(1 - days, 0)
+    return daily.select("airline", F.date_add(F.lit("1970-01-01").cast("date"), F.col("number")).alias("day"), "posts", "negative",
+                        (F.col("negative") / F.col("posts")).alias("negative_share"),
+                        (F.sum("negative").over(week) / F.sum("posts").over(week)).alias("week_share"))
+
+
 def top_words_by_airline(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent message words per airline."""
     posts = _posts(spark, base_dir, "airline", "text")
@@ -113,3 +129,11 @@ SELECT airline, arg_max(negativereason, (count, -rank_in)) AS negativereason, ma
 GROUP BY 1"""
 COMPLAINT_REASON_COUNTS_SQL = _REASONS + """
 SELECT airline, negativereason, count, count / sum(count) OVER (PARTITION BY airline) AS share FROM c"""
+AIRLINE_SENTIMENT_TREND_SQL = """
+WITH p AS (SELECT DISTINCT ON (tweet_id) airline, airline_sentiment AS label,
+             CAST(try_strptime(tweet_created, '%Y-%m-%d %H:%M:%S %z') AT TIME ZONE 'UTC' AS DATE) AS day FROM airline_posts),
+d AS (SELECT airline, day, count(*) AS posts, count(*) FILTER (label = 'negative') AS negative FROM p
+      WHERE label IN ('positive', 'negative', 'neutral') AND day IS NOT NULL GROUP BY 1, 2)
+SELECT airline, day, posts, negative, negative / posts AS negative_share,
+  (SELECT sum(w.negative) / sum(w.posts) FROM d w WHERE w.airline = d.airline AND w.day BETWEEN d.day - 6 AND d.day) AS week_share
+FROM d"""

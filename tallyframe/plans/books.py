@@ -7,7 +7,7 @@ count run in one codegen stage before a single shuffle on the output key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.sketches import heavy_hitters
@@ -69,6 +69,22 @@ def approx_top_numeronyms(spark: SparkSession, base_dir: str, k: int = 100,
         F.col("item").alias("numeronym"), "est_count")
 
 
+def distinctive_book_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart: ``book_id, rank, word, count, score``.
+
+    The score is the word's count in the book times the logarithm of how rare
+    books with it are. Scores that agree to six decimals rank by word.
+    """
+    words = tokenize(_lines(spark, base_dir, "book_id", "text"), "text", "letters", keep=["book_id"])
+    counts = words.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("count"))
+    books = counts.agg(F.count_distinct("book_id").alias("books"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("with_word")).crossJoin(F.broadcast(books)).where("with_word < books")
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * F.ln(F.col("books") / F.col("with_word")))
+    order = Window.partitionBy("book_id").orderBy(F.round("score", 6).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "book_id", "rank", "word", "count", "score")
+
+
 # Oracles for DuckDB over the same table: pieces are extracted as runs of
 # non-separators rather than split, then stripped of non-letters.
 NUMERONYM_COUNTS_SQL = r"""
@@ -119,3 +135,11 @@ FROM pieces
 GROUP BY 1
 ORDER BY sum(length(word)) / count(*) DESC, 1
 """
+DISTINCTIVE_BOOK_WORDS_SQL = r"""
+WITH w AS (SELECT book_id, unnest(list_transform(regexp_extract_all(text, '[^ \t\n\r\f]+'),
+                                                 lambda p: lower(regexp_replace(p, '[^A-Za-z]', '', 'g')))) AS word FROM book_lines),
+c AS (SELECT book_id, word, count(*) AS count FROM w WHERE word <> '' GROUP BY 1, 2),
+s AS (SELECT *, count * ln((SELECT count(DISTINCT book_id) FROM c) / count(*) OVER (PARTITION BY word)) AS score FROM c)
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word) AS INTEGER) AS rank,
+  word, count, score FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

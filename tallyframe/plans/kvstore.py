@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import eventlog
 from tallyframe.operators.sketches import approx_distinct
+from tallyframe.session import job_folder
 from tallyframe.sources.readers import read_table
+from tallyframe.streaming.compaction import ChangeTable
 
 TABLE = "kv_requests"
 COLUMNS = ("request_id", "store_id", "seq", "op", "key", "value")
@@ -23,6 +25,26 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE).select(*COLUMNS)
 
 
+def kv_snapshot_compaction(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Current contents ``store_id, key, value, batch_id`` of the update log
+    ``kv_changes``, folded into the table in ``folder`` (by default a new one)."""
+    table = ChangeTable(spark, folder or job_folder(spark, "kv_snapshot_compaction"))
+    table.land(read_table(spark, base_dir, "kv_changes"))
+    table.fold()
+    return table.read()
+
+
+def write_kv_snapshot_compaction(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fold the update log into the table in ``output_dir/table``, which later runs go
+    on with, and write how many stored rows readers had to read before and after."""
+    table = ChangeTable(spark, f"{output_dir}/table")
+    table.land(read_table(spark, input_dir, "kv_changes"))
+    report = table.fold()
+    table.clean()
+    spark.createDataFrame([tuple(report.values())], ", ".join(f"{c} bigint" for c in report)).coalesce(1).write.mode(
+        "overwrite").option("header", "true").csv(f"{output_dir}/rows_read")
+
+
 def kv_store_replay(spark: SparkSession, base_dir: str,
                     bucket_span: int = eventlog.DEFAULT_BUCKET_SPAN) -> DataFrame:
     """The answer to every distinct applied request:
@@ -81,3 +103,6 @@ SELECT j.store_id, count(*) AS requests, count(*) FILTER (op = 1) AS puts, count
 FROM j LEFT JOIN (SELECT store_id, count(*) AS final_keys FROM snap WHERE lop = 1 GROUP BY 1) k
   ON j.store_id = k.store_id
 GROUP BY 1"""
+KV_SNAPSHOT_COMPACTION_SQL = """
+SELECT store_id, key, value, batch_id FROM kv_changes
+QUALIFY row_number() OVER (PARTITION BY store_id, key ORDER BY batch_id DESC, entry_id DESC) = 1 AND NOT removed"""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import graph
+from tallyframe.operators import graph, network
 from tallyframe.sources.files import remove_own_output
 from tallyframe.sources.readers import read_key_values, read_table
 from tallyframe.sources.sinks import write_csv, write_key_values
@@ -40,6 +40,15 @@ def mean_expected_degree(spark: SparkSession, base_dir: str, threshold: float =
     ).withColumn("mean_degree", F.try_divide(F.col("degree_sum"), F.col("nodes")))
 
 
+def protein_clusters(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Groups of proteins that rows with ``p >= threshold`` connect: ``node``, the
+    smallest protein of its ``cluster`` and the cluster's ``size``."""
+    links = _links(spark, base_dir).where(F.col("p").isNotNull() & ~F.isnan("p") & (F.col("p") >= threshold))
+    found = network.connected_components(links, "protein_a", "protein_b").withColumnRenamed("component", "cluster")
+    sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "cluster").select("node", "cluster", "size")
+
+
 def protein_expected_degree_report(spark: SparkSession, base_dir: str, threshold: float = 0.0) -> DataFrame:
     """Proteins whose expected degree is at least the mean expected degree."""
     degrees = expected_degree(spark, base_dir, threshold)
@@ -148,3 +157,10 @@ PROTEIN_LINK_REJECTS_SQL = """
 SELECT protein_a, protein_b, p,
        CASE WHEN p IS NULL THEN 'null' WHEN isnan(p) THEN 'nan' ELSE 'out_of_range' END AS reason
 FROM protein_links WHERE p IS NULL OR isnan(p) OR p < 0 OR p > 1"""
+# The clusters grow from each protein along its links until nothing is added.
+PROTEIN_CLUSTERS_SQL = """
+WITH RECURSIVE k AS (SELECT protein_a AS a, protein_b AS b FROM protein_links WHERE p IS NOT NULL AND NOT isnan(p) AND p >= 0.8),
+e AS (SELECT a, b FROM k UNION SELECT b, a FROM k),
+r(node, seen) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.seen),
+c AS (SELECT node, min(seen) AS cluster FROM r GROUP BY 1)
+SELECT node, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM c"""

@@ -26,6 +26,12 @@ def ward_occupancy_report(spark: SparkSession, base_dir: str, capacity: int = DE
     return eventlog.occupancy_timeline(_events(spark, base_dir), capacity, bucket_span=bucket_span)
 
 
+def ward_waiting_times(spark: SparkSession, base_dir: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """How long each arrival waits until its last patient has a place: unit_id,
+    seq, n, admitted_seq, wait_seconds."""
+    return eventlog.waiting_times(_events(spark, base_dir), capacity)
+
+
 def write_ward_occupancy_report(spark: SparkSession, input_dir: str, output_dir: str,
                                 capacity: int = DEFAULT_CAPACITY) -> None:
     """One CSV per unit with header ``time,total_beds,in,out,treatments,
@@ -95,3 +101,9 @@ OCCUPANCY_PRESSURE_SQL = _STEPS + """
 SELECT s.unit_id, s.seq, (epoch_us(s.ts) - epoch_us(t.t0)) / 1e6 AS elapsed_s,
   CASE WHEN waiting > occupied THEN 'waiting' WHEN occupied > waiting THEN 'occupied' ELSE 'equal' END AS pressure
 FROM s JOIN (SELECT unit_id, min(ts) AS t0 FROM ward_events GROUP BY 1) t ON s.unit_id = t.unit_id"""
+WARD_WAITING_TIMES_SQL = _STEPS + """
+SELECT a.unit_id, a.seq, e.n, min(t.seq) AS admitted_seq, CASE WHEN count(t.seq) > 0 THEN
+  greatest(0, (epoch_us(arg_min(t.ts, t.seq)) - epoch_us(a.ts)) / 1e6) END AS wait_seconds
+FROM s a JOIN e ON e.unit_id = a.unit_id AND e.seq = a.seq AND e.is_arrival AND e.n > 0
+LEFT JOIN s t ON t.unit_id = a.unit_id AND t.seq >= a.seq AND t.served + t.occupied >= a.arrived
+GROUP BY a.unit_id, a.seq, a.ts, e.n"""

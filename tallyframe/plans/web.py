@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import graph
+from tallyframe.operators import graph, network
 from tallyframe.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tallyframe.sources.readers import read_table
 from tallyframe.sources.sinks import write_csv, write_tuples
@@ -127,6 +127,16 @@ def approx_distinct_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return nodes.agg(approx_distinct(F.col("node")).alias("distinct_nodes"))
 
 
+def page_rank(spark: SparkSession, base_dir: str, damping: float = 0.85) -> DataFrame:
+    """Importance of every page: ``node, score``, each within 0.1% of the exact score."""
+    return network.page_scores(edges(spark, base_dir), damping)
+
+
+def degree_assortativity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean degree of the neighbours of pages of each degree."""
+    return graph.neighbour_degrees(edges(spark, base_dir))
+
+
 # DuckDB oracles. Lines are split with string_split; degrees come from a
 # full outer join of separate in- and out-degree counts.
 _EDGES = r"""
@@ -161,3 +171,6 @@ SELECT 'high_degree', node, degree FROM tot, st WHERE degree * nodes >= degree_s
 WEB_LINK_REJECTS_SQL = r"""
 SELECT line_no, line FROM web_links
 WHERE NOT starts_with(line, '#') AND len(string_split(regexp_replace(line, '\r$', ''), chr(9))) < 2"""
+DEGREE_ASSORTATIVITY_SQL = _EDGES + """, b AS (SELECT src AS a, dst AS b FROM e UNION ALL SELECT dst, src FROM e)
+SELECT x.degree, count(DISTINCT a) AS nodes, avg(y.degree) AS mean_neighbour_degree
+FROM b JOIN tot x ON x.node = a JOIN tot y ON y.node = b GROUP BY 1"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,6 +68,14 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(shared_folder(spark), "tallyframe", job, run_id or uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that later steps
+    neither repeat the earlier ones nor depend on the executors that ran them."""
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -12,11 +12,6 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself wrote earlier in the same
     run (an intermediate phase). Never pass a path taken from arguments or
