@@ -1,13 +1,15 @@
 """Toxicity scores from a weighted pattern grammar.
 
-Small transducers turn words into symbols: an insult, a threat, a target, a
-negation, or a verb of reported speech. Their composition reads a clause from
-left to right and ends in a pattern such as "insult aimed at a target" or
-"negated insult", so a clause is scored and not a word on its own:
-
-* A word stem has a weight, the share of toxic documents among the labelled
-  ones that have it. Stems are learned from the labels alone; only a few
-  English threats are built in.
+Small transducers turn words into symbols: an insult, a threatening verb, a target,
+a negation, or a verb of reported speech. Their composition reads a clause from
+left to right. Each symbol governs only so many of the words that follow, so what
+counts is the order: "not an idiot" is a negated insult, "you are not alone, idiot"
+is one that is aimed at a target. A clause is scored by the pattern that it ends
+in, and not a word on its own:
+
+* An insult has a weight, the share of toxic documents among the labelled ones that
+  have it. Insults are learned from the labels alone.
+* A threat is a threatening verb with the one who is threatened.
 * A pattern has a weight, learned the same way from clauses that match it.
 * A document's score is the chance that at least one of its matched clauses is
   toxic, taking each clause as independent.
@@ -29,59 +31,87 @@ from tallyframe.llm import textscan
 from tallyframe.llm.tasks import map_batches, store
 from tallyframe.sources.readers import read_table
 
-THREATS = ("destroy you", "hurt you", "kill you", "shoot you")
+THREATS = ("kill", "murder", "destroy", "hurt", "shoot", "stab", "strangle", "töten", "umbringen", "erschießen", "verletzen",
+           "tuer", "tuerai", "détruire", "frapper", "matar", "mataré", "destruir", "golpear")
+#: Who is threatened stands after the verb or before it.
+AFTER, BEFORE = ("you", "vous", "toi"), ("dich", "euch", "te", "vous", "os")
 TARGETS = ("you", "your", "he", "she", "they", "them", "du", "ihr", "sie", "tu", "vous", "toi", "vosotros", "usted")
 NEGATIONS = ("not", "no", "never", "nicht", "kein", "nie", "ne", "pas", "jamais", "nunca")
 REPORTS = ("said", "says", "wrote", "called", "quoted", "sagte", "schrieb", "dit", "dijo")
 
-WORD_OR_STOP = re.compile(r"[^\W_]+|[.!?;\n]")
-#: Stems have this many UTF-8 bytes.
-STEM_BYTES = range(4, 9)
+WORD_OR_STOP = re.compile(r"[^\W_]+|[.!?;\n,]")
+#: Stems have this many UTF-8 bytes. One that ends in a blank is a whole word.
+STEM_BYTES = range(4, 10)
+#: A stem stands for unknown words, too, if toxic texts go on from it in so many ways.
+WAYS_ON = 3
+#: So many words after it are governed by a negation (up to a comma), a target and a threat.
+NEGATED, AIMED, THREATENED = 3, 4, 2
 #: Labelled documents that the grammar is fitted on, at most.
 SAMPLE = 20_000
 #: Labelled texts that agree in so many of their smallest five-word hashes count as copies.
-SMALLEST = 3
+SMALLEST = 1
 
-#: Arcs of the composed transducer: state and symbol to state. A state is the
-#: set of context symbols read in this clause; an offence ends in a pattern.
-PATTERNS = tuple(a + b + c for a in ("", "negated ") for b in ("", "reported ") for c in ("plain", "aimed"))
+#: What a clause can end in.
+PATTERNS = tuple(a + b + c for a in ("", "negated ") for b in ("", "reported ") for c in ("plain", "aimed", "threat"))
 
 
 def word_symbols() -> dict[str, str]:
-    """The context symbols of whole words."""
-    return ({w: "target" for w in TARGETS} | {w: "negation" for w in NEGATIONS} | {w: "report" for w in REPORTS})
+    """The symbols of whole words. A pronoun that can be threatened counts as a target as well."""
+    return ({w: "target" for w in (*TARGETS, *AFTER, *BEFORE)} | {w: "negation" for w in NEGATIONS}
+            | {w: "report" for w in REPORTS} | {w: "threat" for w in THREATS})
+
+
+def heaviest_stem(word: bytes, stems: dict[bytes, float]) -> float:
+    """Weight of the heaviest stem that ``word`` starts with or equals, or 0."""
+    word += b" "
+    return max((stems.get(word[:n], 0.0) for n in STEM_BYTES if n <= len(word)), default=0.0)
 
 
 def matched_clauses(text: str, stems: dict[bytes, float], symbols: dict[str, str]) -> list[tuple[str, float]]:
-    """Pattern and heaviest stem of each clause with an insult or a threat."""
-    found, state, weight = [], set(), 0.0
+    """Pattern and weight of the heaviest insult or threat of each clause that has one."""
+    found: list[tuple[str, float]] = []
+    clause: list[list] = []  # weight, whether negated and reported, kind
+    negated = aimed = threat = insulted = 0  # words that each symbol still governs
+    reported, threat_denied, last = False, False, ""
 
     def close():
-        if weight:
-            found.append((("negated " if "negation" in state else "") + ("reported " if "report" in state else "")
-                          + ("aimed" if "target" in state else "plain"), weight))
-
-    last = ""
-    for word in WORD_OR_STOP.findall(text.lower()):
+        if clause:
+            # Of equal weights, one that nothing excuses counts.
+            weight, denied, told, kind = max(clause, key=lambda m: (m[0], not m[1], not m[2]))
+            found.append((("negated " if denied else "") + ("reported " if told else "") + kind, weight))
+
+    for word in [*WORD_OR_STOP.findall(text.lower()), "."]:
+        if word == ",":
+            negated = 0
+            continue
         if word in ".!?;\n":
             close()
-            state, weight, last = set(), 0.0, ""
+            clause, negated, aimed, threat, insulted, reported, last = [], 0, 0, 0, 0, False, ""
             continue
-        if symbol := symbols.get(word):
-            state.add(symbol)
-        raw = word.encode()
-        weight = max(weight, *(stems.get(raw[:n], 0.0) for n in STEM_BYTES if n <= len(raw)), 0.0)
-        if f"{last} {word}" in THREATS:
-            weight = max(weight, 0.9)
-        last = word
-    close()
+        symbol, weight = symbols.get(word), heaviest_stem(word.encode(), stems)
+        if weight:
+            clause.append([weight, negated > 0, reported, "aimed" if aimed else "plain"])
+            insulted = AIMED + 1
+        if symbol == "target":
+            if insulted:
+                clause[-1][3] = "aimed" if clause[-1][3] == "plain" else clause[-1][3]
+            if threat and word in AFTER:
+                clause.append([0.9, threat_denied, reported, "threat"])
+        elif symbol == "threat":
+            threat, threat_denied = THREATENED + 1, negated > 0
+            if last in BEFORE:
+                clause.append([0.9, threat_denied, reported, "threat"])
+        reported = reported or symbol == "report"
+        negated = NEGATED if symbol == "negation" else max(negated - 1, 0)
+        aimed = AIMED if symbol == "target" else max(aimed - 1, 0)
+        threat, insulted, last = max(threat - 1, 0), max(insulted - 1, 0), word
     return found
 
 
 def _stem_hashes(stems) -> dict[int, np.ndarray]:
-    """Sorted hashes of the stems of each length."""
-    out = {}
-    for n in STEM_BYTES:
+    """Sorted hashes of the stems of each length. Whole words count as stems here."""
+    stems, out = {s.rstrip(b" ") for s in stems}, {}
+    for n in {len(s) for s in stems}:
         same = b"".join(s for s in stems if len(s) == n)
         if same:
             data = np.frombuffer(same, np.uint8)
@@ -139,8 +169,8 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = (Counter(), Counter())
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = {w.encode() for w in WORD_OR_STOP.findall((text or "").lower())}
-            counts[toxic].update({w[:n] for w in words for n in STEM_BYTES if n <= len(w)})
+            words = {w.encode() + b" " for w in WORD_OR_STOP.findall((text or "").lower())}
+            counts[toxic].update({w[:n] for w in words if len(w) > STEM_BYTES[0] for n in STEM_BYTES if n <= len(w)})
         stems = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(stems, pa.binary()), pa.array([counts[1][s] for s in stems], pa.int64()),
@@ -158,12 +188,13 @@ def _count_patterns(stems: dict[bytes, float]):
     return run
 
 
-def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
+def fit_grammar(labelled: DataFrame) -> dict:
     """Weights of stems and patterns from labelled texts (``id``, ``text``, ``toxic``).
 
     Rows without a label are ignored, and of near copies mostly one counts. A
-    stem is taken if nine in ten texts that have it are toxic, and if chance
-    would not bring forth such a stem among all those tried.
+    stem is taken if nine in ten texts that have it are toxic, if chance would not
+    bring forth such a stem among all those tried, and if it is a whole word or toxic
+    texts go on from it in several ways. So "pathetic" says nothing about "path".
     """
     rows = labelled.where("toxic is not null").select("text", (F.col("toxic") > 0).cast("int").alias("toxic"))
     rows = store(map_batches(rows, _families, "text string, toxic int, family long")
@@ -174,15 +205,18 @@ def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
     own = toxic / (toxic + other)
     # Log-likelihood ratio of the stem's own share of toxic texts against the overall one.
     surprise = toxic * F.ln(own / share) + F.when(other > 0, other * F.ln((1 - own) / (1 - share))).otherwise(0)
-    counted = (map_batches(rows, _count_stems, "stem binary, toxic long, other long").groupBy("stem")
-               .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-               .where((toxic >= 9 * other) & (surprise > 18))
-               .orderBy(F.desc("toxic"), "stem").limit(most_stems).collect())
+    counted = store(map_batches(rows, _count_stems, "stem binary, toxic long, other long").groupBy("stem")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxicity-stems")
+    ways = counted.where("toxic > 0").groupBy(F.expr("substring(stem, 1, length(stem) - 1)").alias("stem")).agg(
+        F.count("*").alias("ways"))
+    whole = (F.expr("right(hex(stem), 2)") == "20") | (F.length("stem") == STEM_BYTES[-1])
+    taken = (counted.where((toxic >= 9 * other) & (surprise > 18)).join(ways, "stem", "left")
+             .where(whole | (F.col("ways") >= WAYS_ON)).collect())
     stems: dict[bytes, float] = {}
-    for r in sorted(counted, key=lambda r: len(r["stem"])):
+    for r in sorted(taken, key=lambda r: len(r["stem"])):
         stem = bytes(r["stem"])
         # A longer stem adds nothing to a shorter one that is in already.
-        if stem in stems or not any(stem[:n] in stems for n in STEM_BYTES if n < len(stem)):
+        if not any(stem[:n] in stems for n in STEM_BYTES if n < len(stem)):
             stems[stem] = (r["toxic"] + 0.5) / (r["toxic"] + r["other"] + 1)
     seen = {r["pattern"]: r for r in map_batches(rows, _count_patterns(stems), "pattern string, toxic long")
             .groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
@@ -198,8 +232,7 @@ def fit_grammar(labelled: DataFrame, most_stems: int = 5000) -> dict:
 def _score(grammar: Broadcast, keep_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = grammar.value
-        # A threat can have any space or comma inside, so its first word counts.
-        hashes = _stem_hashes({*model["stems"], *(t.split()[0].encode() for t in THREATS)})
+        hashes = _stem_hashes({*model["stems"], *(t.encode() for t in THREATS)})
         symbols = word_symbols()
         for batch in batches:
             scores = np.full(batch.num_rows, model["none"])

@@ -303,7 +303,30 @@ def test_toxicity_learns_from_short_texts(spark):
             for i in range(400)]
     for rows in (short, long):
         grammar = toxicity.fit_grammar(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id bigint, text string, toxic int"))
-        assert {b"zorg", b"blar"} & grammar["stems"].keys()
+        assert {b"zorgle", b"blarg"} & grammar["stems"].keys()
+
+
+def test_toxicity_spares_words_that_begin_like_insults(spark):
+    # Made-up labels: each insult is toxic, and nothing else is told apart.
+    insults = ["pathetic", "disgusting", "disgraceful", "trash", "wortlos"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(9)) + (f" {insults[i % 5]}" if i % 2 else ""), i % 2) for i in range(1000)]
+    grammar = toxicity.fit_grammar(spark.createDataFrame(rows, "id bigint, text string, toxic int"))
+    texts = ["The path leads home.", "Das Wort steht im Text.", "Tras la lluvia sale el sol.", "A clever disguise.",
+             "Pathetic!", "you disgusting thing"]
+    score = {r["id"]: r["score"] for r in toxicity.score_toxicity(
+        spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), grammar).collect()}
+    assert [score[i] >= 0.5 for i in range(6)] == [False] * 4 + [True] * 2
+
+
+@pytest.mark.parametrize("text,patterns", [
+    ("You are not alone, idiot", ["aimed"]), ("He never came, you idiot", ["aimed"]), ("She is not an idiot", ["negated aimed"]),
+    ("Not an idiot. What an idiot!", ["negated plain", "plain"]), ("He said you are an idiot", ["reported aimed"]),
+    ("The idiot came home long before he said it", ["plain"]), ("idiot, you", ["aimed"]), ("I will murder you", ["threat"]),
+    ("Ich werde dich töten", ["threat"]), ("I will not hurt you", ["negated threat"]), ("you kill time", []), ("kill. you", []),
+])
+def test_toxicity_reads_clauses_in_order(text, patterns):
+    found = toxicity.matched_clauses(text, {b"idiot": 0.9}, toxicity.word_symbols())
+    assert [p for p, _ in found] == patterns
 
 
 def test_toxicity_merges_copies():
