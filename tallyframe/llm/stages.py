@@ -48,10 +48,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     found = store(similar_documents(docs).select("id", F.col("component").eqNullSafe(F.col("id")).alias("kept")), "near-copies")
     by_id = found.groupBy("id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = by_id.where("not kept or rows > 1")
-    some, others = split_by_ids(docs, "doc_id", doubtful.select("id"))
+    # The other columns travel as one, so that their names can't clash with those used here.
+    rows = _with_row(docs).withColumn("doc_id", F.col("row.doc_id"))
+    some, others = split_by_ids(rows, "doc_id", doubtful.select("id"))
     dropped = by_id.where("not kept").select("id")
     some = some.join(dropped, F.col("doc_id").eqNullSafe(F.col("id")), "left_anti").dropDuplicates(["doc_id", "text"])
-    return some.unionByName(others)
+    return some.unionByName(others).select(F.col("row").alias("id"), "text").select(*_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -35,6 +35,9 @@ BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|na
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
+#: A page can name its own charset near its beginning.
+META = re.compile(rb"<meta\b[^>]*?charset=[\"']?([\w.:-]+)", re.I)
+META_WITHIN = 4096
 #: The size line of a chunk, and the end of the chunk before.
 CHUNK = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -43,9 +46,11 @@ def split_headers(data: bytes) -> tuple[str, Headers, bytes]:
     """First line, header fields and the rest of a WARC record or an HTTP message.
 
     Lines that continue a field are joined to it; lines without a colon are skipped.
+    A line may end in a bare line feed.
     """
-    head, _, rest = data.partition(b"\r\n\r\n")
-    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
+    blank = re.search(rb"\r?\n\r?\n", data)
+    head, rest = (data[:blank.start()], data[blank.end():]) if blank else (data, b"")
+    first, *lines = re.split(r"\r?\n", re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")))
     return first, [(n.strip(), v.strip()) for n, colon, v in (line.partition(":") for line in lines) if colon], rest
 
 
@@ -132,10 +137,11 @@ def derive_records(record: bytes) -> list[dict]:
     status, http, body = split_headers(block)
     kind = (field(http, "Content-Type") or "text/html").lower()
     payload = field(source, "WARC-Payload-Digest") or digest(body)
-    charset = CHARSET.search(kind)
     content = decoded_body(http, body)
+    charset = CHARSET.search(kind)
+    named = META.search(content[:META_WITHIN]) if "html" in kind and not charset else None
     try:
-        text = content.decode(charset[1] if charset else "utf-8", "replace")
+        text = content.decode(charset[1] if charset else named[1].decode() if named else "utf-8", "replace")
     except LookupError:
         text = content.decode("utf-8", "replace")
     title = TITLE.search(text) if "html" in kind else None

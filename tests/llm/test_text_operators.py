@@ -406,3 +406,10 @@ def test_near_copy_stage_keeps_one_row(spark, docs):
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
     assert len(ids) == len(set(ids)) and {1, 4, 5, 6, 7, 9, 10} <= set(ids) and not {2, 3, 8} & set(ids)
+
+
+@pytest.mark.parametrize("end", [b"\r\n", b"\n"])
+def test_pages_that_name_their_own_charset(end):
+    page = "<html><head><meta charset='iso-8859-1'></head><p>Größe</p>".encode("latin-1")
+    record = end.join([b"WARC/1.0", b"WARC-Type: response", b"", b"HTTP/1.1 200 OK", b"Content-Type: text/html", b"", page])
+    assert "Größe".encode() in next(r["record"] for r in warc.derive_records(record) if r["type"] == "conversion")
