@@ -13,6 +13,7 @@ import argparse
 
 from tallyframe.plans import airline, books, catalogue, depots, dna, films, kvstore, ledger, matrix, proteins, wards, web
 from tallyframe.session import build_session
+from tallyframe.sources.rawfiles import import_files
 
 JOBS = {
     "numeronym_report": books.write_numeronym_report,
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-count", type=int, help="numeronym_report: smallest count kept")
     parser.add_argument("--threshold", type=float, help="protein_expected_degree_report: probability threshold")
     parser.add_argument("--min-score", type=float, help="film_top_rated_year_genre_report: score to exceed")
+    parser.add_argument("--raw", action="append", default=[], metavar="TABLE=PATH",
+                        help="take this table from a raw text or CSV file; input_dir then receives the tables")
     parser.add_argument("--master", help="Spark master when not started by a cluster launcher")
     args = parser.parse_args(argv)
     extra = {}
@@ -55,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.min_score is not None:
         extra["min_score"] = args.min_score
     spark = build_session(master=args.master)
+    if args.raw:
+        import_files(spark, dict(pair.split("=", 1) for pair in args.raw), args.input_dir)
     JOBS[args.job](spark, args.input_dir, args.output_dir, **extra)
 
 

@@ -72,13 +72,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-WEIGHTED_EDGE_SCHEMA = "protein_a string, protein_b string, p double"
 KEY_VALUE_SCHEMA = "key string, value double"
 
 
+def _weighted_lines(spark: SparkSession, path: str) -> DataFrame:
+    fields = F.split("value", " ", -1)
+    return spark.read.text(path).select("value", fields.alias("f"), F.get(fields, F.lit(2)).try_cast("double").alias("p"))
+
+
 def read_weighted_edges(spark: SparkSession, path: str) -> DataFrame:
-    """Space-separated ``a b p`` triples."""
-    return spark.read.schema(WEIGHTED_EDGE_SCHEMA).option("sep", " ").csv(path)
+    """Edges of ``a b p`` lines: ``protein_a, protein_b, p``. Further fields are ignored, and
+    lines without a readable third one are left to :func:`weighted_edge_rejects`."""
+    return _weighted_lines(spark, path).where("p is not null").select(
+        F.col("f")[0].alias("protein_a"), F.col("f")[1].alias("protein_b"), "p")
+
+
+def weighted_edge_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`read_weighted_edges` can't read, as ``line``."""
+    return _weighted_lines(spark, path).where("p is null").select(F.col("value").alias("line"))
 
 
 def read_key_values(spark: SparkSession, path: str, schema: str = KEY_VALUE_SCHEMA) -> DataFrame:
@@ -89,11 +100,18 @@ def read_key_values(spark: SparkSession, path: str, schema: str = KEY_VALUE_SCHE
 def read_command_log(spark: SparkSession, path: str) -> DataFrame:
     """Request files of ``op [key [value]]`` lines, one store per file.
 
-    ``store_id`` is the file name without extension and ``seq`` the line
-    number within the file. Missing operands become -1.
+    ``store_id`` is the file's path below ``path`` without extension (its name, if
+    ``path`` is the file) and ``seq`` the line number within the file. Missing
+    operands become -1.
     """
-    df = spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*?)(\.[^.]*)?$", 1).alias("store_id"),
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    qualified = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop)
+    root = (qualified if _is_folder(spark, path) else qualified.getParent()).toUri().getPath().rstrip("/") + "/"
+    # Metadata paths start with the scheme and escape some characters.
+    below = F.expr("substring(regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[a-z0-9]+:/+', '/'), "
+                   f"{len(root) + 1})")
+    df = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.regexp_replace(below, r"\.[^./]*$", "").alias("store_id"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.split(F.trim(F.col("value")), r"\s+").alias("f"),

@@ -72,7 +72,7 @@ def test_report_writers(spark, small):
 
 def test_text_readers(spark):
     from tallyframe.operators import eventlog
-    from tallyframe.sources.readers import read_command_log, read_csv, read_weighted_edges
+    from tallyframe.sources.readers import read_command_log, read_csv, read_weighted_edges, weighted_edge_rejects
     folder = _out()
     # A made-up request log: one store per file, one "op [key [value]]" per line.
     with open(os.path.join(folder, "store-a.txt"), "w") as f:
@@ -82,10 +82,16 @@ def test_text_readers(spark):
     assert rows[0] == (1, 1, 22, 23) and rows[5] == (6, 0, -1, -1)
     answers = eventlog.kv_responses(log.withColumn("request_id", F.col("seq")))
     assert [r.response for r in answers.orderBy("seq").collect()] == [1, 1, 23, 1, 0, 0]
+    for name in ("a", "b"):  # files of one name in two folders are two stores
+        os.makedirs(os.path.join(folder, "logs", name))
+        with open(os.path.join(folder, "logs", name, "log.txt"), "w") as f:
+            f.write("1 2 3\n")
+    assert {r.store_id for r in read_command_log(spark, os.path.join(folder, "logs")).collect()} == {"a/log", "b/log"}
     edges_path = os.path.join(folder, "edges.txt")
     with open(edges_path, "w") as f:
-        f.write("1 2 0.6\n1 3 0.9\n")
+        f.write("1 2 0.6\n1 3 0.9 more\n1 4\n1 5 \n1 6 x\n")
     assert rows_of(read_weighted_edges(spark, edges_path)) == [("1", "2", 0.6), ("1", "3", 0.9)]
+    assert [r.line for r in weighted_edge_rejects(spark, edges_path).collect()] == ["1 4", "1 5 ", "1 6 x"]
     csv_path = os.path.join(folder, "posts.csv")
     with open(csv_path, "w") as f:
         f.write("tweet_id,airline,text\n1,Aerova,\"late, again\"\n")
