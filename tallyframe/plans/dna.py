@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.kmers import kmer_counts, kmer_counts_with_length
+from tallyframe.operators.kmers import kmer_counts, kmer_counts_with_length, nearest_profiles
 from tallyframe.operators.text import top_k_per_group
+from tallyframe.session import ship_package
 from tallyframe.sources.readers import read_table
 from tallyframe.sources.sinks import write_key_values
 
@@ -58,6 +59,13 @@ def top_kmers_per_length(spark: SparkSession, base_dir: str, ks: Sequence[int] =
     return top.select(F.col("k").cast("int").alias("k"), rank.cast("int").alias("rank"), "kmer", "count")
 
 
+def nearest_genomes(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """For each genome the one with the most similar make-up of k-mers, as a
+    first step to grouping genomes."""
+    ship_package(spark)
+    return nearest_profiles(kmer_counts_by_genome(spark, base_dir, [k]))
+
+
 def _kmer_sql(group: str = "", include_last: bool = True, ks: Sequence[int] = DEFAULT_KS) -> str:
     upper = "length(seq) - k + 2" if include_last else "length(seq) - k + 1"
     select_group = f"{group}, " if group else ""
@@ -83,3 +91,14 @@ c AS (SELECT k, substr(seq, i, k) AS kmer, count(*) AS count FROM w GROUP BY 1,
 r AS (SELECT k, row_number() OVER (PARTITION BY k ORDER BY count DESC, kmer) AS rank, kmer, count FROM c)
 SELECT CAST(k AS INTEGER) AS k, CAST(rank AS INTEGER) AS rank, kmer, count FROM r WHERE rank <= 10
 """
+NEAREST_GENOMES_SQL = rf"""
+WITH c AS ({_kmer_sql(group="genome", ks=[4])}),
+n AS (SELECT genome, sqrt(sum(count * count)) AS length FROM c GROUP BY 1),
+p AS (SELECT a.genome, b.genome AS nearest, sum(a.count * b.count) AS product
+      FROM c a JOIN c b ON a.kmer = b.kmer AND a.genome <> b.genome GROUP BY 1, 2),
+s AS (SELECT x.genome, y.genome AS nearest, coalesce(product, 0) / (x.length * y.length) AS similarity
+      FROM n x JOIN n y ON x.genome <> y.genome
+      LEFT JOIN p ON p.genome = x.genome AND p.nearest = y.genome)
+SELECT genome, nearest, similarity FROM s
+QUALIFY row_number() OVER (PARTITION BY genome ORDER BY round(similarity, 9) DESC, nearest) = 1
+"""
