@@ -130,6 +130,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col:
         held = documents.sparkSession.sparkContext.broadcast(
             [(r["n"], r["hash"], bytes(r["phrase"]), list(r["items"])) for r in rows])
         found = map_batches(found, _scan(held), f"id {kind}, text string, n_words long, n_hit long, items array<long>, spans {SPANS}")
+        if part < parts - 1:
+            # Workers give up these windows before they get the next ones.
+            found = store(found, "benchmark-passages")
+            held.unpersist()
     return found
 
 

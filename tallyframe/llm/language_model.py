@@ -7,8 +7,16 @@ after level until one is missing. This takes a few bits for each n-gram and
 errs only upwards, rarely and by little.
 
 The filter is built in segments, by hash of the n-gram, and sent to the workers.
-If it is larger than the bound, it is sent in parts, and each scan of the texts
-fills in the levels of the n-grams of its part.
+If it is larger than the bound, it is sent in parts, one after the other: each
+scan of the texts fills in the levels of the n-grams of its part and stores them.
+
+Pairs give a word the share that it has of what follows the word before it. A
+level stands for the smallest count it can mean, and for the largest one where
+it divides. The filter also finds one in ``2 ** PROBES`` pairs that never
+occurred, which would be many in a large vocabulary. So a pair can only raise a
+word's plain probability by a factor that fits how rarely its level is found by
+mistake. Thus the probabilities of all words that may follow add up to less than
+one, as far as chance in the filter allows.
 
 Next to it, the plain unigram score uses exact counts: the most frequent words
 are held by the workers, and the few occurrences of all other words are joined
@@ -35,8 +43,9 @@ PROBES = 4
 HELD = 1 << 21
 #: Token that ends a text, and that precedes the next one.
 END = np.uint64(0x5BD1E9955BD1E995)
-#: Share of the bigram estimate; the rest is the unigram estimate.
-BIGRAM_SHARE = 0.6
+#: Weight of the bigram estimate, and how much the pairs that the filter finds
+#: by mistake may add to it. The unigram estimate has the rest.
+BIGRAM_SHARE, MISTAKES = 0.3, 0.25
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,18 +179,31 @@ def _probe(part: Broadcast):
     return run
 
 
-def model_probability(found: np.ndarray, tokens: int, words: int) -> float:
+def token_probabilities(word: np.ndarray, pair: np.ndarray, before: np.ndarray, total: int) -> np.ndarray:
+    """Probability of each token from its level, that of its pair and that of the token before.
+
+    ``total`` is the sum over all words of the smallest count that their level
+    can mean, plus one for each word and one for all unknown words.
+    """
+    mistaken = 2.0 ** -PROBES
+    # Levels come out too high by chance; the factor makes up for it on average.
+    least = np.r_[0.0, 2.0 ** np.arange(63)] * (1 - 2 * mistaken) / (1 - mistaken)
+    most = np.r_[1.0, 2.0 ** np.arange(1, 64) - 1]
+    alone = (least[word] + 1) / total
+    # No pair occurs more often than either of its words.
+    pair = np.minimum(pair, np.minimum(word, before))
+    follow = np.minimum(least[pair] / most[before], MISTAKES * (0.5 / mistaken) ** pair.astype(np.float64) * alone)
+    return np.where(before > 0, BIGRAM_SHARE * follow + (1 - BIGRAM_SHARE * (1 + MISTAKES)) * alone, alone)
+
+
+def model_probability(found: np.ndarray, total: int) -> float:
     """Log10 probability of a text from the levels of its tokens and pairs."""
-    # A level stands for the middle of its counts; level 0 for none.
-    typical = np.r_[0.0, 1.0, 2 ** (np.arange(1, 63) + 0.5)]
-    word, pair = typical[found[:, 0]], typical[found[:, 1]]
-    before = np.r_[word[-1], word[:-1]]
-    follow = np.minimum(1.0, pair / np.maximum(before, 1.0))
-    alone = (word + 1) / (tokens + words + 1)
-    return float(np.log10(BIGRAM_SHARE * follow + (1 - BIGRAM_SHARE) * np.minimum(1.0, alone)).sum())
+    word, pair = found[:, 0], found[:, 1]
+    # The last token is the end, which also precedes the first one.
+    return float(np.log10(token_probabilities(word, pair, np.r_[word[-1], word[:-1]], total)).sum())
 
 
-def _score(frequent: Broadcast, tokens: int, words: int):
+def _score(frequent: Broadcast, total: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         logs = np.log10(counts + 1.0)
@@ -196,7 +218,7 @@ def _score(frequent: Broadcast, tokens: int, words: int):
                 here = batch.slice(row, len(first) - 1)
                 rare = pa.ListArray.from_arrays(pa.array((first - number[first]).astype(np.int32)),
                                                 pa.array(found[~common].view(np.int64)))
-                scores = [model_probability(np.frombuffer(b.as_buffer(), np.uint8).reshape(-1, 2), tokens, words)
+                scores = [model_probability(np.frombuffer(b.as_buffer(), np.uint8).reshape(-1, 2), total)
                           for b in here.column("levels")]
                 yield pa.RecordBatch.from_arrays(
                     [here.column("id"), here.column("row"), pa.array(np.diff(first)), pa.array(np.diff(number[first])),
@@ -205,6 +227,13 @@ def _score(frequent: Broadcast, tokens: int, words: int):
     return run
 
 
+def count_ngrams(training: DataFrame, text_col: str = "text") -> DataFrame:
+    """Exact word counts and the filter, one row for each segment: ``segment, words, counts, filter``."""
+    counted = map_batches(training.select(F.col(text_col).cast("string")), _count, "segment long, keys binary, counts binary")
+    return store(map_batches(counted.repartition("segment").sortWithinPartitions("segment"), _merge,
+                             "segment long, words binary, counts binary, filter binary"), "language-model")
+
+
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 most_frequent: int = 250_000, part_bytes: int = 256 << 20) -> DataFrame:
     """Log10 probabilities of texts under models of the ``training`` texts.
@@ -220,13 +249,11 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     to the workers at once; neither changes a result.
     """
     spark = documents.sparkSession
-    counted = map_batches(training.select(F.col(text_col).cast("string")), _count, "segment long, keys binary, counts binary")
-    model = store(map_batches(counted.repartition("segment").sortWithinPartitions("segment"), _merge,
-                              "segment long, words binary, counts binary, filter binary"), "language-model")
+    model = count_ngrams(training, text_col)
     counts = store(map_batches(model.where("words is not null").select("words", "counts"), _unpack, "word long, count long"),
                    "language-model")
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    tokens, words = int(total[0]), int(total[1])
+    power = F.expr("shiftleft(1L, length(bin(count)) - 1)")
+    tokens, words, least = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(power), F.lit(0))).first()
     common = counts.orderBy(F.desc("count"), "word").limit(most_frequent).toArrow()
     known, number = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(known)
@@ -244,8 +271,13 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         parts[-1].append(segment)
         room -= size
     for part in parts:
-        rows = map_batches(rows, _probe(_send(model, part)), f"id {kind}, row long, text string, levels binary")
-    scored = store(map_batches(rows, _score(frequent, tokens, words), f"id {kind}, row long, n_tokens long, n_common long, "
+        sent = _send(model, part)
+        rows = map_batches(rows, _probe(sent), f"id {kind}, row long, text string, levels binary")
+        if part is not parts[-1]:
+            # Workers give up this part before they get the next one.
+            rows = store(rows, "language-model")
+            sent.unpersist()
+    scored = store(map_batches(rows, _score(frequent, least + words + 1), f"id {kind}, row long, n_tokens long, n_common long, "
                                "log_common double, rare array<long>, score double"), "language-model")
 
     rare = (scored.where(F.size("rare") > 0).dropDuplicates(["row"]).select("row", F.explode("rare").alias("word"))

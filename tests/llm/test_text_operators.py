@@ -195,6 +195,28 @@ def test_language_model(docs, empty):
     assert language_model.score_texts(docs, empty).where("n_known > 0").count() == 0
 
 
+def test_next_words_have_at_most_probability_one(spark):
+    rng = random.Random(2)
+    rows = [(" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(60)),) for _ in range(300)] + [("a b a b a c a",)]
+    model = language_model.count_ngrams(spark.createDataFrame(rows, "text string"))
+    held = language_model._send(model, list(range(2 * language_model.SEGMENTS))).value
+    tokens, _ = language_model.tokens_of(np.frombuffer("\n".join(r[0] for r in rows).encode(), np.uint8),
+                                         np.array([0, sum(len(r[0]) + 1 for r in rows) - 1]))
+    count = Counter(tokens.tolist())
+    count[int(language_model.END)] = len(rows)
+    words = np.array([*count, 12345], np.uint64)  # the last one stands for all unknown words
+    total = sum((1 << n.bit_length() - 1) + 1 for n in count.values()) + 1
+    level = language_model.find_levels(words, 0, held)
+    level[-1] = 0
+    sums = []
+    for before, known in zip(words, level):
+        pair = language_model.find_levels(language_model.pairs_of(np.ravel(np.column_stack(
+            [np.full(len(words), before), words])))[1::2], 1, held)
+        pair[-1] = 0
+        sums.append(language_model.token_probabilities(level, pair, np.full(len(words), known), total).sum())
+    assert 0.4 < min(sums) and max(sums) <= 1
+
+
 def test_source_mix(docs, empty):
     placed, slots = mixing.plan_mix(docs, block_words=16)
     used = {(r["number"], r["block"]): r["count"] for r in slots.groupBy("number", "block").count().collect()}
