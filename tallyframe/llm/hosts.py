@@ -68,7 +68,8 @@ def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] | None = None) -> Da
     """Adds ``suffix`` and ``domain``, the public suffix and registered domain of ``host``.
 
     The longest of the rules ``suffixes`` decides (by default the Public Suffix
-    List); without any, the last label is the suffix.
+    List); without any, the last label is the suffix. User names and ports do not
+    count, and an IP address is a suffix and domain of its own.
     """
     rules = suffixes if suffixes is not None else public_suffixes()
     rule = F.explode(F.split(F.lit("\n".join(rules)), "\n"))
@@ -78,7 +79,9 @@ def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] | None = None) -> Da
     # Stored, as plans would hold the whole list once for each use.
     known = store(hosts.sparkSession.range(1).select(rule.alias("rule")).groupBy(name.alias("name")).agg(
         F.min(more).alias("least"), F.max(more).alias("most")), "public-suffixes")
-    labels = F.split("host", r"\.")
+    bare = F.regexp_replace("host", r"^.*@|:[0-9]*$", "")
+    address = F.rlike(bare, F.lit(r"^(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|\[.*\])$"))
+    labels = F.when(address, F.array(bare)).otherwise(F.split(bare, r"\."))
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     found, exempt, sizes = hosts, [], [F.lit(1)]
     for n in range(1, max(r.count(".") for r in ("", *rules)) + 2):
@@ -116,7 +119,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645,
     ``outcomes`` has a row for each page: ``host``, and ``good`` (boolean, null
     where there is no label). Returns ``host, n, mean, lower, upper``; the
     bounds lie ``deviations`` standard deviations from the mean. A host without
-    labels gets what its domain and suffix say. ``suffixes`` are rules as in
+    labels gets what its domain and suffix say. Null hosts are left out. ``suffixes`` are rules as in
     :func:`public_suffixes`, which are the default.
     """
     hosts = store(with_levels(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(

@@ -277,7 +277,9 @@ def test_hosts(spark):
 def test_host_levels(spark):
     want = {"a.b.com.mx": ("com.mx", "b.com.mx"), "x.y.co.in": ("co.in", "y.co.in"), "www.example.com": ("com", "example.com"),
             "a.b.c.ck": ("c.ck", "b.c.ck"), "a.www.ck": ("ck", "www.ck"), "me.github.io": ("github.io", "me.github.io"),
-            "a.b.unlisted": ("unlisted", "b.unlisted"), "com": ("com", "com"), "": ("", ""), "a.xn--p1ai": ("xn--p1ai", "a.xn--p1ai")}
+            "a.b.unlisted": ("unlisted", "b.unlisted"), "com": ("com", "com"), "": ("", ""), "a.xn--p1ai": ("xn--p1ai", "a.xn--p1ai"),
+            "www.shop.com:8080": ("com", "shop.com"), "me:pw@shop.com": ("com", "shop.com"), "10.0.0.1": ("10.0.0.1", "10.0.0.1"),
+            "10.0.0.1:80": ("10.0.0.1", "10.0.0.1"), "[::1]:80": ("[::1]", "[::1]")}
     rows = spark.createDataFrame([(h,) for h in want], "host string")
     assert {r["host"]: (r["suffix"], r["domain"]) for r in hosts.with_levels(rows).collect()} == want
     own = hosts.with_levels(rows, ("b.unlisted",)).where("host = 'a.b.unlisted'").first()
