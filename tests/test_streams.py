@@ -118,6 +118,25 @@ def test_upserts_equal_batch_after_restart(spark, small, table, upsert, batch):
     assert rows_of(got) == rows_of(batch(spark, small))
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    from tallyframe.operators import eventlog
+    from tallyframe.streaming import upserts
+
+    table = tempfile.mkdtemp(prefix="stored-", dir="/tmp")
+    merge = upserts.kv_snapshot_merger(table)
+    rows = [(i, f"s{i % 40}", i, 1, i % 7, i) for i in range(400)]
+    late = [(900, "s3", 2, 1, 3, -1), (901, "s3", 950, 1, 99, -2), (902, "new", 1, 1, 1, 5)]
+    merge(spark.createDataFrame(rows, upserts.KV_LOG), 0)
+    before = upserts.current_versions(spark, table)
+    merge(spark.createDataFrame(late, upserts.KV_LOG), 1)
+    merge(spark.createDataFrame(late, upserts.KV_LOG), 1)  # as after a restart
+    merge(spark.createDataFrame([], upserts.KV_LOG), 2)
+    after = upserts.current_versions(spark, table)
+    assert len(before) > 20 and sum(v > 0 for v in after.values()) == 2
+    assert rows_of(upserts.read_snapshot(spark, table, upserts.KV_SNAPSHOT)) == rows_of(
+        eventlog.kv_snapshot(spark.createDataFrame(rows + late, upserts.KV_LOG)).select("store_id", "key", "value"))
+
+
 def test_state_values_do_not_grow_with_a_busy_key(spark):
     """One unit has nearly all events, which land out of order in six batches."""
     from tallyframe.operators import eventlog
