@@ -24,8 +24,9 @@ from tallyframe.sources.readers import read_table
 
 #: Rounds of the permutation.
 ROUNDS = 24
-#: A source's documents are numbered in this many parts, so that no source lies in one task.
-PARTS = 256
+#: A source's documents are numbered in parts, so that no source lies in one task:
+#: at least this many, and more where they would hold more documents than that.
+PARTS, PART_ROWS = 256, 20_000
 
 
 def permuted(index: Column, size: Column, *keys: Column) -> Column:
@@ -78,7 +79,8 @@ def pack_blocks(documents: DataFrame, sizes: DataFrame, block_words: int) -> Dat
     an empty document has none. ``begin`` is the document's place in the
     source, and ``nth`` tells equal rows apart.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int").alias("part")
+    parts = max(PARTS, -(-sizes.count() // PART_ROWS))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
     before = sizes.groupBy("number", part).agg(F.sum("size").alias("words"))
     before = before.select("number", "part", (F.sum("words").over(
         Window.partitionBy("number").orderBy("part")) - F.col("words")).alias("before"))
