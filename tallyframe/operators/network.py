@@ -7,51 +7,76 @@ hub that are left are split by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyframe.session import stored
+from tallyframe.session import stored, stored_by_key
 
-#: Steps that are planned together before the result is written.
+#: Most turns after which page values are scaled. Without scaling, rests only shrink.
+SCALED_TURNS = 20
+#: Later turns that are planned together before the result is written.
 STEPS = 3
 
 
-def page_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0002) -> DataFrame:
+def _pass_on(state: DataFrame, shares: DataFrame, damping: float, least: float) -> DataFrame:
+    """Nodes whose rest exceeds ``least`` times their base add it to their value and pass it on."""
+    large = F.abs("rest") > least * F.col("base")
+    kept = state.select("node", "base", F.when(large, F.col("value") + F.col("rest")).otherwise(F.col("value")).alias("value"),
+                        F.when(large, 0.0).otherwise(F.col("rest")).alias("rest"))
+    passed = state.where(large).select(F.col("node").alias("src"), "rest").join(shares, "src").select(
+        F.col("dst").alias("node"), F.lit(0.0).alias("base"), F.lit(0.0).alias("value"),
+        (damping * F.col("share") * F.col("rest")).alias("rest"))
+    return kept.unionByName(passed).groupBy("node").agg(*(F.sum(c).alias(c) for c in ("base", "value", "rest")))
+
+
+def page_scores(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.00045) -> DataFrame:
     """Importance ``node, score`` of each node of the links ``src, dst``.
 
     A node's score is ``(1 - damping) / N`` and ``damping`` times what its links
     bring: each node shares its score among the links that leave it, and one
     without any shares it among all nodes. Repeated links and self-links count.
 
-    Sharing among all nodes only scales the scores. So the iteration solves
+    Sharing among all nodes only scales the scores. So this solves
     ``y = 1 + damping * (what links bring)``, and ``y`` is divided by its sum at the
-    end. If no value changes by more than ``tolerance`` in a step, every value is
-    within that share of the exact one: the error is what the change can still
-    bring forth, and a change of 1 everywhere would bring forth ``y`` itself. The
-    division can double the error.
+    end. Nodes that no link enters have ``y = 1``, and what they bring is the fixed
+    ``base`` of the others. These have a ``value`` and a ``rest``, by which the value
+    misses its equation. In each turn, nodes with a large rest add it to their value
+    and pass it on along their links; the links stay where they are stored.
+
+    If no rest exceeds ``tolerance`` times its base, every value is within that share
+    of the exact one, since the bases bring forth ``y`` itself. The division can
+    double the error.
     """
-    links = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    spark = edges.sparkSession
+    links = edges.groupBy("src", "dst").agg(F.count("*").alias("n")).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
     leaving = links.groupBy("src").agg(F.sum("n").alias("all"))
-    shares = stored(links.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")), "page-shares")
-    values = None
-    while True:
-        for _ in range(STEPS):
-            if values is None:  # all values are 1, and were 0 before
-                now, before = F.lit(1.0), F.lit(0.0)
-                joined = shares
+    with stored_by_key(links.join(leaving, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")),
+                       "src", "page-shares") as shares:
+        entered = shares.select(F.col("dst").alias("src")).distinct().withColumn("entered", F.lit(True))
+        fixed = F.when(F.col("entered").isNull(), F.col("share")).otherwise(0.0)
+        state = shares.join(entered, "src", "left").groupBy(F.col("dst").alias("node")).agg(
+            (1 + damping * F.sum(fixed)).alias("base")).select("node", "base", F.lit(0.0).alias("value"), F.col("base").alias("rest"))
+        state = stored(state, "page-values")
+        scaled = 0
+        while True:
+            for _ in range(1 if scaled < SCALED_TURNS else STEPS):
+                state = _pass_on(state, shares, damping, tolerance / 2)
+            seen = Observation()
+            state = stored(state.observe(seen, F.sum("base").alias("base"), F.sum("rest").alias("rest"),
+                                         F.max(F.abs("rest") / F.col("base")).alias("worst")), "page-values")
+            if (seen.get["worst"] or 0) <= tolerance:
+                break
+            # One factor for all values that lets the rests cancel out saves most turns.
+            factor = seen.get["base"] / (seen.get["base"] - seen.get["rest"])
+            if scaled < SCALED_TURNS and abs(factor - 1) > tolerance / 4:
+                scaled += 1
+                state = state.select("node", "base", (factor * F.col("value")).alias("value"),
+                                     ((1 - factor) * F.col("base") + factor * F.col("rest")).alias("rest"))
             else:
-                # Nodes that no link enters stay at 1.
-                now = F.coalesce("value", F.lit(1.0))
-                before = F.coalesce("before", F.lit(1.0))
-                joined = shares.join(values.withColumnRenamed("node", "src"), "src", "left")
-            values = joined.groupBy(F.col("dst").alias("node")).agg(
-                (1 + damping * F.sum(F.col("share") * now)).alias("value"),
-                (1 + damping * F.sum(F.col("share") * before)).alias("before"))
-        values = stored(values, "page-values")
-        if (values.agg(F.max(F.abs(F.col("value") - F.col("before")))).first()[0] or 0) <= tolerance:
-            break
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    found = nodes.join(values, "node", "left").select("node", F.coalesce("value", F.lit(1.0)).alias("value"))
+                scaled = SCALED_TURNS
+        others = stored(shares.select(F.col("src").alias("node")).distinct().join(state, "node", "left_anti"), "page-values")
+    found = state.select("node", "value").unionByName(others.select("node", F.lit(1.0).alias("value")))
     total = found.agg(F.sum("value").alias("total"))
     return found.crossJoin(F.broadcast(total)).select("node", (F.col("value") / F.col("total")).alias("score"))
 

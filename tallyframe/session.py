@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_by_key(df: DataFrame, key: str, job: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but in buckets of ``key``, so that joins on it leave these rows
+    where they are. ``df`` should be partitioned by ``key``. The table has a name in
+    the catalog within the ``with`` block only."""
+    spark = df.sparkSession
+    path = job_folder(spark, job)
+    name = f"stored_{os.path.basename(path)}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")  # the files stay
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -26,6 +26,26 @@ def test_page_scores_are_within_a_thousandth(spark):
     assert all(abs(r["score"] / exact[at[r["node"]]] - 1) < 0.001 for r in got)
 
 
+def test_page_scores_leave_the_links_in_place(spark, monkeypatch):
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a"), ("b", "a"), ("c", "end")]
+    plans, store = [], network.stored
+
+    def watched(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, job)
+
+    monkeypatch.setattr(network, "stored", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = network.page_scores(spark.createDataFrame(links, "src string, dst string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["score"] for r in scores) == pytest.approx(1)
+    # Only the values of pages and what they pass on are shuffled.
+    assert max(plan.count("Exchange hashpartitioning") for plan in plans) <= 2
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("stored_")]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(150)]
     random.Random(1).shuffle(chain)
