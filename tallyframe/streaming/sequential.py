@@ -1,8 +1,8 @@
 """Ordered event logs applied continuously with ``transformWithStateInPandas``.
 
 Spark does not order the rows of a group inside a micro-batch, and events can
-arrive after events with a higher seq. Each key's events are therefore kept as
-pages sorted by seq, each with the key's state after its last event. A page is
+arrive after events with a higher seq. Each group's events are therefore kept as
+pages sorted by key and seq, each with the state after its last event. A page is
 one entry of a state map and holds at most ``PAGE`` events, so no state value
 grows with a key's history. New events go into the pages where they belong, copies
 (an id already seen) are dropped, and a page is applied again from the state that
@@ -10,12 +10,19 @@ the page before it left. Later pages follow only as long as the state they start
 with has changed. Every row whose result can change is emitted again, so the
 result table (newest row per key and seq) always equals the batch replay of
 everything that has arrived.
+
+A task holds one page and a bounded number of new events at a time, however many
+events of a key arrive together. Where most keys have few events, many keys share a
+group and its pages, since each group and page costs several calls to the state store.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable
+import pickle
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from heapq import merge
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,8 +34,12 @@ from tallyframe.session import ship_package
 
 #: Most events of one state value.
 PAGE = 4096
-#: Place of a key's first page, which takes all events before the second one.
+#: Place of a group's first page, which takes all events before the second one.
 FIRST = -(1 << 63)
+#: New events that a task sorts in memory, and those it reads back at a time from each sorted part.
+SORTED, READ = 200_000, 500
+#: Result rows handed back at a time.
+ROWS_OUT = 20_000
 
 KV_OUTPUT = "store_id string, seq bigint, op int, key int, response int"
 LEDGER_OUTPUT = ("account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint, "
@@ -37,81 +48,146 @@ WARD_OUTPUT = ("unit_id bigint, seq bigint, ts timestamp, capacity bigint, occup
                "served bigint, arrived bigint")
 
 
+def in_order(rows: Iterable[tuple], width: int, part: int = SORTED) -> Iterator[tuple]:
+    """``rows`` sorted by their first ``width`` values. Beyond ``part`` rows, sorted
+    parts wait in a temporary file and are merged."""
+    def order(row):
+        return row[:width]
+
+    def read(at: int, end: int) -> Iterator[tuple]:
+        while at < end:
+            file.seek(at)
+            some = pickle.load(file)
+            at = file.tell()
+            yield from some
+
+    rows = iter(rows)
+    held = sorted(islice(rows, part), key=order)
+    more = next(rows, None)
+    if more is None:
+        yield from held
+        return
+    rows = chain([more], rows)
+    with tempfile.TemporaryFile() as file:
+        parts = []
+        while held:
+            begin = file.tell()
+            for i in range(0, len(held), READ):
+                pickle.dump(held[i:i + READ], file, pickle.HIGHEST_PROTOCOL)
+            parts.append((begin, file.tell()))
+            held = sorted(islice(rows, part), key=order)
+        yield from merge(*(read(*p) for p in parts), key=order)
+
+
 class OrderedLog(StatefulProcessor):
     """Applies each key's events in seq order. No two events of a key share a seq, but for copies.
 
-    ``events`` names and types the event columns, the first two of which are the
-    seq and the id. ``step(state, event)`` gives the next state and the result of
-    an event, both as tuples; ``begin(row)`` gives the state before the first
-    event from an input row with the columns ``events`` and ``constants``.
+    ``events`` names and types the event columns: the key within the group, if
+    groups hold several keys, then the seq and the id. ``places`` names and types
+    the key and seq at which a page begins, and ``lowest`` comes before all of them.
+    ``step(state, event)`` gives the next state and the result of an event, both as
+    tuples; ``begin(row)`` gives the state before a key's first event from an input
+    row with the columns ``events`` and ``constants``.
     """
 
     def __init__(self, events: str, state: str, output: str, begin: Callable[[tuple], tuple],
-                 step: Callable[[tuple, tuple], tuple[tuple, tuple]], constants: tuple[str, ...] = (), page: int = PAGE):
+                 step: Callable[[tuple, tuple], tuple[tuple, tuple]], constants: tuple[str, ...] = (), page: int = PAGE,
+                 places: str = "first bigint", lowest: tuple = (FIRST,)):
         self.columns = [c.split()[0] for c in events.split(", ")]
         self.schema = ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in events.split(", ")) + ", " + state
         self.output = [c.split()[0] for c in output.split(", ")]
         self.begin, self.step, self.constants, self.page = begin, step, constants, page
+        self.places, self.lowest = places, lowest
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pages = handle.getMapState("pages", "first bigint", self.schema)
+        self.pages = handle.getMapState("pages", self.places, self.schema)
 
     def close(self) -> None:
         pass
 
-    def _load(self, first: int) -> tuple[list[tuple], tuple]:
+    def _load(self, first: tuple) -> tuple[list[tuple], tuple]:
         """Events of a page, and the state after them."""
-        value = self.pages.getValue((first,))
+        value = self.pages.getValue(first)
         width = len(self.columns)
         return list(zip(*value[:width])), tuple(value[width:])
 
-    def _write(self, first: int, events: list[tuple], state: tuple) -> None:
-        self.pages.updateValue((first,), (*(list(c) for c in zip(*events)), *state))
+    def _write(self, first: tuple, events: list[tuple], state: tuple) -> None:
+        self.pages.updateValue(first, (*(list(c) for c in zip(*events)), *state))
 
     def handleInputRows(self, key, rows, timerValues):
-        names = [*self.columns, *self.constants]
-        new = sorted((row for pdf in rows for row in zip(*(pdf[c].tolist() for c in names))), key=lambda row: row[:2])
-        if not new:
-            return
-        width, opening = len(self.columns), self.begin(new[0])
-        firsts = sorted(k[0] for k in self.pages.keys())
-        page_of = lambda seq: max(bisect_right(firsts, seq) - 1, 0)
-        waiting: dict[int, list[tuple]] = {}
-        for row in new:
-            waiting.setdefault(page_of(row[0]), []).append(row[:width])
         out: list[tuple] = []
-        state = opening  # after the page before; None where it must be looked up
+        for result in self._results(row for pdf in rows for row in zip(*(pdf[c].tolist() for c in [*self.columns, *self.constants]))):
+            out.append((*key, *result))
+            if len(out) == ROWS_OUT:
+                yield self._frame(out)
+                out = []
+        if out:
+            yield self._frame(out)
+
+    def _frame(self, out: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(out, columns=self.output)
+        if "ts" in frame:
+            frame["ts"] = pd.to_datetime(frame["ts"], unit="us", utc=True)
+        return frame
+
+    def _results(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """Keep new events and give all results that they can change."""
+        width, at_seq = len(self.columns), len(self.lowest)
+        new = in_order(rows, at_seq + 1)
+        row = next(new, None)
+        if row is None:
+            return
+        opening = self.begin(row)
+
+        def fresh(end: tuple | None) -> Iterator[tuple]:
+            nonlocal row
+            while row is not None and (end is None or row[:at_seq] < end):
+                yield row[:width], True
+                row = next(new, None)
+
+        firsts = sorted(tuple(k) for k in self.pages.keys())
+        stored = bool(firsts)
+        firsts = firsts or [self.lowest]
+        before = None  # last event of the page before and the state after it, where known
         changed = False  # whether that state differs from the one applied before
-        for at in range(max(len(firsts), 1)):
-            fresh = waiting.get(at, [])
-            if not fresh and not changed:
-                state = None
-                continue
-            if state is None:
-                state = self._load(firsts[at - 1])[1]
-            held, after = self._load(firsts[at]) if firsts else ([], None)
-            seen = {row[1] for row in held}
-            added = [row for row in fresh if not (row[1] in seen or seen.add(row[1]))]
-            if not added and not changed:
-                state = after
+        for at, first in enumerate(firsts):
+            end = firsts[at + 1] if at + 1 < len(firsts) else None
+            if not changed and (row is None or end is not None and row[:at_seq] >= end):
+                before = None
                 continue
-            merged = sorted(held + added, key=lambda row: row[:2])
-            from_seq = merged[0][0] if changed else added[0][0]
-            size = self.page if len(merged) <= self.page else self.page // 2
-            for begin in range(0, len(merged), size):
-                part = merged[begin:begin + size]
-                for event in part:
+            if before is None and at:
+                events, state = self._load(firsts[at - 1])
+                before = events[-1], state
+            last, state = before or (None, opening)
+            held, after = self._load(first) if stored else ([], None)
+            tail = held[-1][:at_seq] if held else None
+            events = merge(((e, False) for e in held), fresh(end), key=lambda e: e[0][:at_seq + 1])
+            emit, place, part = changed, first, []
+            touched = changed
+            while True:
+                for event, is_new in events:
+                    if last is not None and event[:at_seq + 1] == last[:at_seq + 1]:
+                        continue  # a copy
+                    if last is None or event[:at_seq - 1] != last[:at_seq - 1]:
+                        state, emit = opening, False
+                    emit, touched = emit or is_new, touched or is_new
                     state, result = self.step(state, event)
-                    if event[0] >= from_seq:
-                        out.append((*key, *result))
-                place = part[0][0] if begin else firsts[at] if firsts else FIRST
-                self._write(place, part, state)
-            changed = state != after
-        if out:
-            frame = pd.DataFrame(out, columns=self.output)
-            if "ts" in frame:
-                frame["ts"] = pd.to_datetime(frame["ts"], unit="us", utc=True)
-            yield frame
+                    part.append((event, state))
+                    last = event
+                    if emit:
+                        yield result
+                    if len(part) > self.page:
+                        break
+                else:
+                    break
+                half = part[:self.page // 2]
+                self._write(place, [e for e, _ in half], half[-1][1])
+                part = part[len(half):]
+                place = part[0][0][:at_seq]
+            if touched:
+                self._write(place, [e for e, _ in part], state)
+            changed = touched and (state != after or last[:at_seq - 1] != tail[:at_seq - 1])
+            before = last, state
 
 
 def _applied(events: DataFrame, keys: list[str], processor: OrderedLog, output: str) -> DataFrame:

@@ -154,3 +154,25 @@ def test_state_values_do_not_grow_with_a_busy_key(spark):
     state = spark.read.format("statestore").option("stateVarName", "pages").load(f"{base}/checkpoint")
     sizes = [len(r["value"]["seq"]) for r in state.selectExpr("user_map_value AS value").collect()]
     assert sum(sizes) == 300 and max(sizes) <= 8
+
+
+def test_events_of_a_busy_key_are_not_held_together():
+    """All events of one key arrive in one batch, last ones first."""
+    import pandas as pd
+
+    from tallyframe.streaming.sequential import OrderedLog
+
+    class Pages(dict):
+        getValue, updateValue = dict.get, dict.__setitem__
+
+    log = OrderedLog("seq bigint, event_id bigint", "total bigint", "unit_id bigint, seq bigint, total bigint",
+                     lambda row: (0,), lambda state, event: ((state[0] + event[0],), (event[0], state[0] + event[0])))
+    log.pages, n = Pages(), 300_000
+    log._write = lambda first, events, state: log.pages.updateValue(first, ([], [], *state))
+    frames = (pd.DataFrame({"seq": range(i, i + 10_000), "event_id": range(i, i + 10_000)}) for i in range(n - 10_000, -1, -10_000))
+    seen = 0
+    for frame in log.handleInputRows((1,), frames, None):
+        assert len(frame) <= 20_000 and frame["seq"].tolist() == list(range(seen, seen + len(frame)))
+        seen += len(frame)
+        last = frame["total"].iloc[-1]
+    assert seen == n and last == n * (n - 1) // 2
