@@ -40,6 +40,8 @@ FIRST = -(1 << 63)
 SORTED, READ = 200_000, 500
 #: Result rows handed back at a time.
 ROWS_OUT = 20_000
+#: Groups that share the keys of all key-value stores.
+KV_GROUPS = 1024
 
 KV_OUTPUT = "store_id string, seq bigint, op int, key int, response int"
 LEDGER_OUTPUT = ("account_id bigint, seq bigint, command_id bigint, accepted boolean, reason string, balance bigint, "
@@ -196,27 +198,29 @@ def _applied(events: DataFrame, keys: list[str], processor: OrderedLog, output:
 
 
 def _kv_step(state: tuple, event: tuple) -> tuple[tuple, tuple]:
-    seq, _, op, value, key = event
+    store, key, seq, _, op, value = event
     present, current = state
     if op == 1:
-        return (True, value), (seq, op, key, 1)
+        return (True, value), (store, seq, op, key, 1)
     if op == 2:
-        return (False, 0), (seq, op, key, 1)
-    return state, (seq, op, key, current if op == 3 and present else 0)
+        return (False, 0), (store, seq, op, key, 1)
+    return state, (store, seq, op, key, current if op == 3 and present else 0)
 
 
 def kv_responses_stream(requests: DataFrame, page: int = PAGE) -> DataFrame:
     """Answers of key-value requests, per store and key in seq order. Null
     keys and values count as -1; op 0 answers 0 and ends nothing."""
+    key = F.coalesce(F.col("key"), F.lit(-1))
+    store = F.coalesce(F.concat(F.lit("="), "store_id"), F.lit(""))  # a null name has a place in the order too
     reqs = requests.select(
-        "store_id", "seq", "request_id", "op",
-        F.coalesce(F.col("key"), F.lit(-1)).alias("key"), F.coalesce(F.col("key"), F.lit(-1)).alias("group_key"),
-        F.coalesce(F.col("value"), F.lit(-1)).alias("value"))
-    log = OrderedLog("seq bigint, request_id bigint, op int, value int, key int", "present boolean, current int",
-                     "store_id string, group_key int, seq bigint, op int, key int, response int",
-                     lambda row: (False, 0), _kv_step, page=page)
-    return _applied(reqs, ["store_id", "group_key"], log, "store_id string, group_key int, seq bigint, op int, key int, "
-                                                          "response int").drop("group_key")
+        F.pmod(F.xxhash64("store_id", key), F.lit(KV_GROUPS)).cast("int").alias("keys"),
+        store.alias("store_id"), key.alias("key"), "seq", "request_id", "op", F.coalesce(F.col("value"), F.lit(-1)).alias("value"))
+    output = "keys int, " + KV_OUTPUT
+    log = OrderedLog("store_id string, key int, seq bigint, request_id bigint, op int, value int", "present boolean, current int",
+                     output, lambda row: (False, 0), _kv_step, page=page,
+                     places="store_id string, key int, first bigint", lowest=("", -(1 << 31), FIRST))
+    return _applied(reqs, ["keys"], log, output).drop("keys").withColumn(
+        "store_id", F.when(F.col("store_id") != "", F.expr("substring(store_id, 2)")))
 
 
 def bounded_ledger_stream(commands: DataFrame, opening: DataFrame, low: int = 1, high: int = 1000,

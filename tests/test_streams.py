@@ -156,6 +156,27 @@ def test_state_values_do_not_grow_with_a_busy_key(spark):
     assert sum(sizes) == 300 and max(sizes) <= 8
 
 
+def test_many_keys_share_the_pages_of_a_group(spark):
+    """Keys with few requests each, which land out of order in three batches."""
+    from tallyframe.streaming import aggregates, results, sequential
+
+    schema = "store_id string, seq bigint, request_id bigint, op int, key int, value int"
+    rows = [(f"s{i % 3}" if i % 7 else None, i, i, 1 + i * 5 % 3, i * 11 % 1700, i) for i in range(6000)]
+    base = tempfile.mkdtemp(prefix="keys-", dir="/tmp")
+    for part in (rows[1::3], rows[::3] + rows[1:90:3], rows[2::3]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/in")
+    aggregates.run_stream(sequential.kv_responses_stream(stream, page=4), f"{base}/table", f"{base}/checkpoint", "append")
+    values, want = {}, []
+    for store, seq, _, op, key, value in rows:
+        want.append((store, seq, op, key, values.get((store, key), 0) if op == 3 else 1))
+        values[store, key] = {1: value, 2: 0}.get(op, values.get((store, key), 0))
+    assert rows_of(results.read_latest(spark, f"{base}/table", ["store_id", "seq"], sequential.KV_OUTPUT)) == sorted(want, key=repr)
+    state = spark.read.format("statestore").option("stateVarName", "pages").load(f"{base}/checkpoint")
+    sizes = [len(r["value"]["seq"]) for r in state.selectExpr("user_map_value AS value").collect()]
+    assert sum(sizes) == 6000 and max(sizes) <= 4 and len(sizes) < len(values)
+
+
 def test_events_of_a_busy_key_are_not_held_together():
     """All events of one key arrive in one batch, last ones first."""
     import pandas as pd
