@@ -35,6 +35,7 @@ def test_page_scores_leave_the_links_in_place(spark, monkeypatch):
         return store(df, job)
 
     monkeypatch.setattr(network, "stored", watched)
+    monkeypatch.setattr(network, "STEPS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         scores = network.page_scores(spark.createDataFrame(links, "src string, dst string")).collect()
