reports_from_raw_files: scan the links once for the degree report

Symptom: The web degree report inside reports_from_raw_files parsed, counted and shuffled all link lines three times, once for each of its lists.
Evidence: Each list read other counts of a page, so Spark pruned the aggregation differently for each and could not share it; three stages each read all 2,600,003 lines.
Fix: The filters of the two top lists compare a page's degree with its other count, which keeps the same pages but reads the same columns everywhere, so the shuffle is reused.
Effect: at 1 GB of input CPU 814 -> 718 s, shuffle 0.37 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.96 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3573 -> 2814 s, shuffle 2.59 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 21.47 -> 18.11 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 756 -> 683 s, shuffle 0.37 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.96 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -74,10 +74,13 @@ def web_degree_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     """``report, node, value`` rows: ``top_in`` and ``top_out`` (the ``k``
     nodes with most incoming / outgoing links) and ``high_degree`` (every
     node whose total degree reaches the mean)."""
+    # A node has incoming links if its degree exceeds its out-degree, and the
+    # other way round. Said like this, every list reads both counts, so all of
+    # them share one scan of the links and one shuffle.
     degrees = total_degree(spark, base_dir)
-    top_in = graph.top_by(degrees.filter(F.col("in_degree") > 0), "in_degree", k).select(
+    top_in = graph.top_by(degrees.filter(F.col("degree") > F.col("out_degree")), "in_degree", k).select(
         F.lit("top_in").alias("report"), "node", F.col("in_degree").alias("value"))
-    top_out = graph.top_by(degrees.filter(F.col("out_degree") > 0), "out_degree", k).select(
+    top_out = graph.top_by(degrees.filter(F.col("degree") > F.col("in_degree")), "out_degree", k).select(
         F.lit("top_out").alias("report"), "node", F.col("out_degree").alias("value"))
     high = graph.at_or_above_mean(degrees).select(
         F.lit("high_degree").alias("report"), "node", F.col("degree").alias("value"))

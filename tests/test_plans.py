@@ -43,3 +43,15 @@ def test_scans_are_pruned_and_filtered(spark, small):
     assert "PushedFilters: [IsNotNull(matrix_name), EqualTo(matrix_name,A)]" in plan
     plan = _plan(web.in_degree(spark, small))
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_degree_report_reads_the_links_once(spark, scratch):
+    # Made-up lines: repeats, a self-link, an empty page name, and lines that hold no link.
+    lines = ["# pages", "a\tb", "a\tb", "b\tb\r", "\tc", None, "", "x"]
+    spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string").write.parquet(f"{scratch}/links/web_links.parquet")
+    report = web.web_degree_report(spark, f"{scratch}/links")
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("high_degree", "a", 2), ("high_degree", "b", 4), ("top_in", "b", 3), ("top_in", "c", 1),
+        ("top_out", "", 1), ("top_out", "a", 2), ("top_out", "b", 1)]
+    final = _plan(report).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1, final
