ward_waiting_times: match arrivals with free places in one pass over the events

Symptom: ward_waiting_times wrote eight times its input to shuffles, because it replayed each unit's events four times and joined the result back to the events for the number of arrivals.
Evidence: The plan had 25 exchanges, 28 sorts and 6 sort-merge joins; the events were scanned three times and the timeline was shuffled again by unit and seq.
Fix: The timeline can now also give how many patients arrive and get a place at each event. So no join is needed, and each event goes straight to the stretches of patients it admits, which replaces the second pass for the first event of every stretch.
Effect: at 1 GB of input CPU 394 -> 218 s, shuffle 1.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 169 MB; at 6 GB of input CPU 1288 -> 548 s, shuffle 8.84 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 0.96 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 358 -> 213 s, shuffle 1.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 369 -> 169 MB.

@@ -31,22 +31,26 @@ def _bucket(seq: str, span: int) -> Column:
 
 
 def _drop_copies(df: DataFrame, keys: list[str], seq: str, event_id: str,
-                 also: tuple[str, ...] = ()) -> DataFrame:
+                 also: tuple[str, ...] = (), seen: dict[str, Column] | None = None) -> DataFrame:
     """Drop exact repeats: in ``keys`` order by ``seq, event_id`` a copy
     follows its original directly. ``also`` adds sort columns that copies
-    share anyway (so every reader of the result needs the same columns)."""
+    share anyway (so every reader of the result needs the same columns).
+    ``seen`` adds columns whose windows still see the copies."""
     w = Window.partitionBy(*keys).orderBy(seq, event_id, *also)
     dup = F.coalesce(F.lag(event_id).over(w) == F.col(event_id), F.lit(False))
-    return df.withColumn("_dup", dup).filter(~F.col("_dup")).drop("_dup")
+    return df.withColumn("_dup", dup).withColumns(seen or {}).filter(~F.col("_dup")).drop("_dup")
 
 
 # ---------------------------------------------------------------- occupancy
 
 def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id", seq: str = "seq",
                        event_id: str = "event_id", ts: str = "ts", is_arrival: str = "is_arrival",
-                       n: str = "n", bucket_span: int = DEFAULT_BUCKET_SPAN) -> DataFrame:
+                       n: str = "n", bucket_span: int = DEFAULT_BUCKET_SPAN, moves: bool = False) -> DataFrame:
     """State of each capacity-limited unit after each distinct event:
-    ``unit_id, seq, ts, capacity, occupied, waiting, served, arrived``.
+    ``unit_id, seq, ts, capacity, occupied, waiting, served, arrived``. With
+    ``moves`` also ``n``, the patients that arrive at this ``seq`` (null at a
+    discharge), ``admitted``, how many patients the event gives a place, and
+    ``tied``, whether the event before it has the same ``seq``.
 
     Arrivals of ``n`` wait when places are full; a discharge frees
     ``min(n, occupied)`` places, which waiting patients fill. With
@@ -63,13 +67,16 @@ def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id",
         F.col(ts).alias("ts"), F.col(is_arrival).alias("_arr"),
         F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("_n"),
     ).withColumn("_b", _bucket("seq", bucket_span)).filter(F.col("_b").isNotNull())
-    ev = _drop_copies(ev, ["unit_id", "_b"], "seq", "_eid", also=("ts",))
+    arriving = F.max(F.when(F.col("_arr"), F.col("_n"))).over(Window.partitionBy("unit_id", "_b", "seq"))
+    ev = _drop_copies(ev, ["unit_id", "_b"], "seq", "_eid", also=("ts",), seen={"n": arriving} if moves else None)
     ev = ev.withColumn("_delta", F.when(F.col("_arr"), F.col("_n")).otherwise(-F.least(F.col("_n"), cap)))
     ev = ev.withColumn("_in", F.when(F.col("_arr"), F.col("_n")).otherwise(F.lit(0).cast("bigint")))
     run = Window.partitionBy("unit_id", "_b").orderBy("seq").rowsBetween(UNBOUNDED, Window.currentRow)
     ev = (ev.withColumn("_s", F.sum("_delta").over(run))
             .withColumn("_a", F.sum("_in").over(run)))
     ev = ev.withColumn("_m", F.min("_s").over(run))
+    if moves:
+        ev = ev.withColumn("tied", F.lag("seq").over(Window.partitionBy("unit_id", "_b").orderBy("seq")) == F.col("seq"))
 
     # Carry-in of every bucket from the buckets before it (a small table).
     # The copy-dropping sort reads ``ts``, so the summary and the rows it is
@@ -89,12 +96,15 @@ def occupancy_timeline(events: DataFrame, capacity: int, unit: str = "unit_id",
     low = F.least(F.lit(0).cast("bigint"), F.col("_m0"), F.col("_s0") + F.col("_m"))
     backlog = s - low
     arrived = F.col("_a0") + F.col("_a")
+    waited = F.greatest(backlog - F.col("_delta") - cap, F.lit(0))  # waiting before the event
+    admitted = waited + F.col("_in") - (backlog - F.least(backlog, cap))
     return out.select(
         "unit_id", "seq", "ts", cap.alias("capacity"),
         F.least(backlog, cap).alias("occupied"),
         (backlog - F.least(backlog, cap)).alias("waiting"),
         (arrived - backlog).alias("served"),
         arrived.alias("arrived"),
+        *(["n", admitted.alias("admitted"), "tied"] if moves else []),
     )
 
 
@@ -105,24 +115,25 @@ def waiting_times(events: DataFrame, capacity: int, patients_span: int = 1 << 16
     Patients get places in order of arrival. So an arrival is served at the first
     event after which as many patients have been admitted in all as had arrived
     with it. Both running totals never fall; they are merged in stretches of
-    ``patients_span`` patients, and each stretch looks into the next one only for
-    its first event.
+    ``patients_span`` patients, and an event goes to every stretch in which it
+    admits patients, so each stretch holds all that its arrivals look for.
     """
-    timeline = occupancy_timeline(events, capacity, **columns)
-    order = Window.partitionBy("unit_id", "_b").orderBy(F.col("total").desc(), F.col("event").isNull())
-    admitted = F.col("served") + F.col("occupied")
-    steps = timeline.groupBy("unit_id", admitted.alias("total")).agg(F.min(F.struct("seq", "ts")).alias("event"))
-    amounts = events.groupBy(F.col("unit_id"), F.col("seq")).agg(F.max(F.when(F.col("is_arrival"), F.col("n"))).alias("n"))
-    arrivals = timeline.join(amounts.where("n > 0"), ["unit_id", "seq"]).select(
-        "unit_id", F.col("arrived").alias("total"), F.struct("seq", "ts", F.col("n").cast("bigint").alias("n")).alias("arrival"))
-    rows = steps.unionByName(arrivals, allowMissingColumns=True).withColumn("_b", F.floor(F.col("total") / patients_span))
-    firsts = rows.groupBy("unit_id", "_b").agg(F.min_by("event", F.when(F.col("event").isNotNull(), F.col("total"))).alias("first"))
-    higher = Window.partitionBy("unit_id").orderBy(F.col("_b").desc()).rowsBetween(UNBOUNDED, -1)
-    firsts = firsts.select("unit_id", "_b", F.last("first", ignorenulls=True).over(higher).alias("later"))
-    rows = rows.withColumn("near", F.last("event", ignorenulls=True).over(order.rowsBetween(UNBOUNDED, 0)))
-    rows = rows.where("arrival is not null").join(firsts, ["unit_id", "_b"]).withColumn("at", F.coalesce("near", "later"))
-    seconds = (F.unix_micros("at.ts") - F.unix_micros("arrival.ts")) / F.lit(1e6)
-    return rows.select("unit_id", "arrival.seq", "arrival.n", F.col("at.seq").alias("admitted_seq"),
+    timeline = occupancy_timeline(events, capacity, moves=True, **columns)
+    total = F.col("served") + F.col("occupied")
+    event = F.struct((total - F.col("admitted") + 1).alias("low"), total.alias("total"), F.lit(None).cast("bigint").alias("n"))
+    arrival = F.struct(F.col("arrived").alias("low"), F.col("arrived").alias("total"), F.col("n"))
+    # An event that admits nobody repeats the total before it. It is left out, unless
+    # that total is 0 or both events have the same seq.
+    needed = (F.col("admitted") > 0) | (total == 0) | F.col("tied")
+    rows = timeline.select("unit_id", "seq", "ts", F.inline(F.array(
+        F.when(needed, event), F.when(F.col("n") > 0, arrival)))).where("total is not null")
+    stretches = F.sequence(F.floor(F.col("low") / patients_span), F.floor(F.col("total") / patients_span))
+    rows = rows.select("unit_id", F.explode(stretches).alias("_b"), "total", "seq", "ts", "n")
+    order = Window.partitionBy("unit_id", "_b").orderBy(F.desc("total"), F.asc_nulls_first("n"), F.desc("seq"), F.desc("ts"))
+    at = F.last(F.when(F.col("n").isNull(), F.struct("seq", "ts")), ignorenulls=True).over(order.rowsBetween(UNBOUNDED, 0))
+    rows = rows.withColumn("at", at).where("n is not null")
+    seconds = (F.unix_micros("at.ts") - F.unix_micros("ts")) / F.lit(1e6)
+    return rows.select("unit_id", "seq", "n", F.col("at.seq").alias("admitted_seq"),
                        F.when(F.col("at").isNotNull(), F.greatest(seconds, F.lit(0.0))).alias("wait_seconds"))
 
 

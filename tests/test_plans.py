@@ -3,6 +3,7 @@ no window runs without a partition key, and scans read only what they need."""
 
 import pytest
 
+from tallyframe.operators import eventlog
 from tallyframe.plans import airline, books, catalogue, dna, films, kvstore, matrix, proteins, wards, web
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -55,3 +56,23 @@ def test_degree_report_reads_the_links_once(spark, scratch):
         ("top_out", "", 1), ("top_out", "a", 2), ("top_out", "b", 1)]
     final = _plan(report).split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1, final
+
+
+def test_waiting_times_read_the_events_once(spark, small):
+    times = wards.ward_waiting_times(spark, small)
+    times.collect()
+    final = _plan(times).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1, final
+
+
+@pytest.mark.parametrize("patients_span", [2, 1 << 16])
+def test_waiting_times_of_odd_events(spark, patients_span):
+    # Made-up events: copies, one of them without its number, and rows without unit, seq or number.
+    events = spark.sql("""
+        SELECT event_id, unit_id, seq, timestamp_seconds(10 * event_id) AS ts, is_arrival, n FROM VALUES
+        (1, 1L, 1L, true, 3L), (1, 1L, 1L, true, null), (2, 1L, 2L, true, 9L), (2, 1L, 2L, true, 9L), (3, 1L, 3L, false, 5L),
+        (4, 1L, 4L, false, 2L), (5, 1L, 5L, true, null), (6, 1L, 6L, true, 4L), (7, null, 1L, true, 2L), (8, 2L, null, true, 1L),
+        (9, 2L, 1L, false, 3L), (10, 2L, 2L, true, 5L) AS t(event_id, unit_id, seq, is_arrival, n)""").coalesce(1)
+    times = eventlog.waiting_times(events, 5, patients_span=patients_span)
+    assert sorted(tuple(r) for r in times.collect()) == [
+        (1, 1, 3, 1, 0.0), (1, 2, 9, 4, 20.0), (1, 6, 4, None, None), (2, 2, 5, 2, 0.0)]
