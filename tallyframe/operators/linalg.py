matvec_sparse: leave matrix cells in place when the vector is small

Symptom: matvec_sparse shuffled every non-zero matrix cell by its column, and only then joined a vector of 256 entries by broadcast.
Evidence: Before any data is read, the vector's estimated size is that of the whole table, so Spark plans a shuffle join and starts both shuffles at once; one stage wrote 51 MB for 6,049,077 cells.
Fix: Cells are first limited to the vector's range of columns, which is one row. Spark measures the vector while the cells wait for it, and broadcasts the vector right away if it is within the configured limit. A larger vector is still joined by shuffle.
Effect: at 1 GB of input CPU 138 -> 90 s, shuffle 0.53 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 312 -> 154 s, shuffle 3.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 113 -> 126 MB; with hot keys, at 1 GB of input CPU 124 -> 91 s, shuffle 0.53 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -6,7 +6,8 @@ every task, and each row's dot product is computed in place, so the matrix
 is never shuffled. ``matvec`` works on ``(i, j, value)`` cells and a
 ``(j, value)`` vector, so neither a matrix row nor the vector has to fit in
 one task; the join on ``j`` is left to adaptive execution, which broadcasts
-the vector only when its measured size is small.
+the vector only when its measured size is small, and then leaves the cells
+where they are.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ def matvec(cells: DataFrame, vector: DataFrame, row_ids: DataFrame | None = None
     """
     nz = cells.filter(F.col("value") != 0)
     x = vector.filter(F.col("value") != 0).select("j", F.col("value").alias("_xj"))
+    # Cells outside the vector's range add nothing. They wait for this range (one
+    # row), so the vector's size is known before Spark decides to shuffle them.
+    ends = x.agg(F.min("j").alias("_first"), F.max("j").alias("_last"))
+    nz = nz.join(F.broadcast(ends), F.col("j").between(F.col("_first"), F.col("_last")))
     prod = (nz.join(x, "j").groupBy("i")
             .agg(F.sum(F.col("value").cast("bigint") * F.col("_xj").cast("bigint")).alias("value")))
     if row_ids is None:

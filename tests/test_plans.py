@@ -3,7 +3,7 @@ no window runs without a partition key, and scans read only what they need."""
 
 import pytest
 
-from tallyframe.operators import eventlog
+from tallyframe.operators import eventlog, linalg
 from tallyframe.plans import airline, books, catalogue, dna, films, kvstore, matrix, proteins, wards, web
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -76,3 +76,34 @@ def test_waiting_times_of_odd_events(spark, patients_span):
     times = eventlog.waiting_times(events, 5, patients_span=patients_span)
     assert sorted(tuple(r) for r in times.collect()) == [
         (1, 1, 3, 1, 0.0), (1, 2, 9, 4, 20.0), (1, 6, 4, None, None), (2, 2, 5, 2, 0.0)]
+
+
+def test_cells_stay_where_they_are_if_the_vector_is_small(spark):
+    # The vector's 100 entries are below this limit, but its unfiltered source is above it.
+    cells = spark.range(100_000).selectExpr("id div 100 AS i", "id % 100 AS j", "1L AS value")
+    vector = spark.range(100_000).where("id < 100").selectExpr("id AS j", "2L AS value")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        product = linalg.matvec(cells, vector)
+        assert {r.value for r in product.collect()} == {200}
+        final = _plan(product).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert final.count("Exchange hashpartitioning(j") == 1, final  # the vector's own
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_product_of_odd_cells(spark, limit):
+    # Made-up cells: missing parts, a repeated one, and some before and after the vector's entries.
+    cells = spark.createDataFrame([(1, 2, 3), (1, 2, 3), (1, 0, 5), (2, 9, 4), (2, None, 4), (3, 3, None), (None, 3, 2), (4, 3, -2), (4, 4, 7)],
+                                  "i bigint, j bigint, value bigint")
+    vector = spark.createDataFrame([(2, 10), (3, 1), (4, 0), (5, 6), (None, 8), (6, None)], "j bigint, value bigint")
+    rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,), (None,)], "i bigint")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        found = [sorted(map(tuple, linalg.matvec(cells, x, row_ids=ids).collect()), key=str)
+                 for x, ids in ((vector, rows), (vector, None), (vector.limit(0), rows))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == [[(1, 60), (1, 60), (2, 0), (3, 0), (4, -2), (None, 0)], [(1, 60), (4, -2), (None, 2)],
+                     [(1, 0), (1, 0), (2, 0), (3, 0), (4, 0), (None, 0)]]
